@@ -49,16 +49,20 @@ def star_slice(
     facts: DataFrame,
     dim_indicator: DataFrame,
     dim_geo: DataFrame,
-    codes: list[str],
+    codes: list[str] | DataFrame,
     year: int,
 ) -> DataFrame:
-    """Facts of the listed codes in one year, with place name, domain and indicator name."""
-    picked = facts.where(F.col("indicator_code").isin(codes) & (F.col("year") == year))
-    ind = broadcast_if_small(
-        dim_indicator.where(F.col("indicator_code").isin(codes)).select(
-            "indicator_code", "domain", "indicator_name"
-        )
-    )
+    """Facts of the listed codes in one year, with place name, domain and indicator name.
+
+    ``codes`` is a list of codes or a DataFrame with an ``indicator_code`` column.
+    """
+    if isinstance(codes, DataFrame):
+        wanted = broadcast_if_small(codes.select("indicator_code").distinct())
+        ind = dim_indicator.join(wanted, "indicator_code", "left_semi")
+    else:
+        ind = dim_indicator.where(F.col("indicator_code").isin(list(codes)))
+    ind = broadcast_if_small(ind.select("indicator_code", "domain", "indicator_name"))
+    picked = facts.where(F.col("year") == year)
     geo = broadcast_if_small(dim_geo.select("geo_code", "geo_name"))
     return (
         picked.join(ind, "indicator_code")
