@@ -14,11 +14,6 @@ STAR_AND_SOURCE_TABLES = [
 ]
 
 
-def data_dir(sf: str) -> str:
-    """Folder of one scale of the test tables (TEST_DATA_DIR holds sf0.001, sf0.01, sf0.1)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duck(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
