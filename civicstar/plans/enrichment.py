@@ -135,8 +135,10 @@ def export_scores(scores: DataFrame, path: str, single_file: bool = False) -> Da
     known to be small.
     """
     out = scores.coalesce(1) if single_file else scores
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-    return scores.sparkSession.read.option("header", True).schema(scores.schema).csv(path)
+    # Names keep their outer spaces: the CSV writer and reader trim by default.
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").options(**keep).csv(path)
+    return scores.sparkSession.read.option("header", True).options(**keep).schema(scores.schema).csv(path)
 
 
 def scores_export(spark: SparkSession, data_dir: str) -> DataFrame:
