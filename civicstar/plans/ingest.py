@@ -176,12 +176,12 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sdmx_file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: the column roles its header binds and its dataset name."""
-    return exports.file_roles(exports.observations(_sdmx(spark, data_dir)))
+    return exports.file_roles(exports.observations(_sdmx(spark, data_dir), keep_header=True))
 
 
 def sdmx_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct header layouts of the exports with their file and line counts."""
-    return exports.layouts(exports.observations(_sdmx(spark, data_dir)))
+    return exports.layouts(exports.observations(_sdmx(spark, data_dir), keep_header=True))
 
 
 def load_sdmx_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Input rows: ``file_path, row_no, header ARRAY<STRING>, cells ARRAY<STRING>``;
 every line carries its file's header.  Column roles are bound per line from
 that header with array expressions, so files of any number of layouts are
-handled in one pass with no join, no shuffle and nothing collected to the
-driver; only the de-duplication of twice-delivered lines shuffles.
+handled in one pass with no join and nothing collected to the driver; only
+the de-duplication of twice-delivered lines shuffles, and it runs on the
+parsed rows.
 """
 
 from __future__ import annotations
@@ -60,10 +61,8 @@ def cell(pos: Column) -> Column:
 
 
 def export_lines(rows: DataFrame) -> DataFrame:
-    """Lines of linear exports, each once (a line delivered twice is the same line)."""
-    return rows.where(base_name(F.col("file_path")).endswith(EXPORT_SUFFIX)).dropDuplicates(
-        ["file_path", "row_no"]
-    )
+    """Lines of linear exports; a line delivered twice is still there twice."""
+    return rows.where(base_name(F.col("file_path")).endswith(EXPORT_SUFFIX))
 
 
 def with_roles(lines: DataFrame) -> DataFrame:
@@ -109,12 +108,17 @@ def _cells_at(positions: Column) -> Column:
     )
 
 
-def observations(rows: DataFrame) -> DataFrame:
+def observations(rows: DataFrame, keep_header: bool = False) -> DataFrame:
     """One observation per export line, with everything the star and its audits need.
 
     Columns: file_path, row_no, bindable, dataset_id, domain, geo_code, geo_name,
     year, indicator_code, label_text, unit, value, flag, reason (the reject
-    reason, NULL for a line that is a fact or has a blank value), is_fact.
+    reason, NULL for a line that is a fact or has a blank value), is_fact, and
+    the header itself only with ``keep_header``.
+
+    Lines are parsed first and de-duplicated after: a line delivered twice is an
+    exact copy, so both parse alike, and the shuffle that drops the copy moves
+    the compact parsed row instead of the raw header and cells.
     """
     lines = with_roles(export_lines(rows))
     place = cell(F.col("place_pos"))
@@ -130,10 +134,10 @@ def observations(rows: DataFrame) -> DataFrame:
         F.col("dataset_id"),
         F.array_join(F.transform(_cells_at(F.col("dim_pos")), lambda c: F.concat(F.lit("_"), c)), ""),
     )
-    return lines.select(
+    parsed = lines.select(
         "file_path",
         "row_no",
-        "header",
+        *(["header"] if keep_header else []),
         "bindable",
         "dataset_id",
         "domain",
@@ -155,6 +159,7 @@ def observations(rows: DataFrame) -> DataFrame:
         reason.alias("reason"),
         (reason.isNull() & ~is_blank(value_text)).alias("is_fact"),
     )
+    return parsed.dropDuplicates(["file_path", "row_no"])
 
 
 def export_facts(obs: DataFrame) -> DataFrame:
