@@ -9,6 +9,7 @@ weighted into two scores, sorted by quality of life.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstar.operators import panel
@@ -22,7 +23,9 @@ def rank_places(star: Star, since: int = 2018, match: str = "prefix") -> DataFra
 
     With no scored pair left the result is an empty, typed DataFrame.
     """
-    wide = panel.category_pivot(star, since, match)
+    # The pivot (one row per place) feeds the country fill, the overall means
+    # and the scaling; kept once, it saves a fact scan per use.
+    wide = panel.category_pivot(star, since, match).persist(StorageLevel.MEMORY_AND_DISK)
     filled = panel.fill_group_mean(wide)
     return panel.rank_scores(panel.scores_from_filled(filled))
 
