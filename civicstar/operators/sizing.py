@@ -1,7 +1,8 @@
 """Broadcast only what is proven small.
 
-A side is broadcast when a bounded count shows it has at most ``max_rows``
-rows; otherwise the join is left to a shuffle, where adaptive execution can
+A side is broadcast when a bounded pass shows it has at most ``max_rows`` rows
+and at most ``max_bytes`` of data (string lengths plus eight bytes per other
+field); otherwise the join is left to a shuffle, where adaptive execution can
 still convert it at run time or split skewed partitions.
 """
 
@@ -9,22 +10,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# About 2 million short rows (a few hundred MB at most) is the largest side
-# we ship to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# The largest side shipped to every executor: a million short rows, and never
+# more than 64 MB of field data whatever the row count.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _field_bytes(df: DataFrame) -> F.Column:
+    """Data size of one row: string and binary lengths, eight bytes for any other field."""
+    size = F.lit(0).cast("long")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.length(F.col(field.name)), F.lit(0))
+        else:
+            size = size + F.lit(8)
+    return size
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven below the limit, else ``df``.
+def fits(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` of data.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a side that
+    turns out to be large.
+    """
+    row = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_field_bytes(df)), F.lit(0)).alias("b")
+    ).collect()[0]
+    return row["n"] <= max_rows and row["b"] <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` when its size is proven below the limits, else ``df``.
 
     The side is cached first so that the size check and the join read the same
     rows without computing them twice.
     """
     df = df.cache()
-    return F.broadcast(df) if fits(df, max_rows) else df
+    return F.broadcast(df) if fits(df, max_rows, max_bytes) else df

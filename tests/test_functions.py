@@ -116,3 +116,12 @@ def test_approx_place_counts_exact_when_small(spark):
     values = {k: [v for c, v in r.asDict().items() if c not in ("indicator_code", "rows")] for k, r in got.items()}
     assert 30 in values["I"]
     assert 0 in values["J"] or None in values["J"]
+
+
+def test_broadcast_only_below_both_limits(spark):
+    from civicstar.operators.sizing import fits
+
+    df = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "k INT, s STRING")
+    assert fits(df, max_rows=100, max_bytes=100 * 18)
+    assert not fits(df, max_rows=99)
+    assert not fits(df, max_rows=100, max_bytes=100 * 18 - 1)
