@@ -104,6 +104,16 @@ def fill_forward_backward(spark: SparkSession, data_dir: str, first: int = 2008,
     return series.fill_forward_backward(read_star(spark, data_dir).fact_measurements, first, last)
 
 
+def indicator_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean of every place and indicator with its change since the previous reported year."""
+    return series.year_over_year(read_star(spark, data_dir).fact_measurements)
+
+
+def country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over each country's places per indicator and year, beside the country's own figure."""
+    return series.country_rollup(read_star(spark, data_dir).fact_measurements)
+
+
 def coverage_filter(
     spark: SparkSession, data_dir: str, required: list[str] | None = None, min_pct: int = 70
 ) -> DataFrame:

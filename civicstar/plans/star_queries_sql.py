@@ -105,6 +105,39 @@ FROM grid g
 """
 )
 
+INDICATOR_TREND_SQL = (
+    "WITH"
+    + _YEARLY
+    + """
+SELECT geo_code, indicator_code, year, value,
+  lag(year) OVER w AS prev_year, lag(value) OVER w AS prev_value,
+  value - lag(value) OVER w AS change
+FROM yearly WINDOW w AS (PARTITION BY geo_code, indicator_code ORDER BY year)
+"""
+)
+
+COUNTRY_ROLLUP_SQL = (
+    "WITH"
+    + _YEARLY
+    + """,
+places AS (
+  SELECT substring(geo_code, 1, 2) AS country_code, indicator_code, year,
+    count(*) AS places, avg(value) AS place_mean
+  FROM yearly WHERE length(geo_code) > 2 GROUP BY ALL
+),
+national AS (
+  SELECT geo_code AS country_code, indicator_code, year, value AS national_value
+  FROM yearly WHERE length(geo_code) = 2
+)
+SELECT coalesce(p.country_code, n.country_code) AS country_code,
+  coalesce(p.indicator_code, n.indicator_code) AS indicator_code,
+  coalesce(p.year, n.year) AS year,
+  coalesce(p.places, 0) AS places, p.place_mean, n.national_value
+FROM places p FULL JOIN national n
+  ON p.country_code = n.country_code AND p.indicator_code = n.indicator_code AND p.year = n.year
+"""
+)
+
 COVERAGE_FILTER_SQL = f"""
 WITH req AS (SELECT DISTINCT indicator_code FROM dim_indicator WHERE {_FAMILY}),
 p AS (

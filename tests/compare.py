@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 STAR_AND_SOURCE_TABLES = [
@@ -25,8 +26,10 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
