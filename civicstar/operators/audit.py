@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicstar.operators.sizing import broadcast_if_small
@@ -28,6 +28,18 @@ def null_count(facts: DataFrame) -> DataFrame:
     return facts.agg(F.count_if(F.col("value").isNull()).alias("n"))
 
 
+def flag_share(facts: DataFrame) -> DataFrame:
+    """Per indicator and year, the rows carrying each flag (NULL = no flag) and their share.
+
+    Rows are counted per (indicator, year, flag) with a partial aggregation
+    first; the window that adds the (indicator, year) total then runs over
+    those counts, a handful of rows per key.
+    """
+    counts = facts.groupBy("indicator_code", "year", "flag").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("indicator_code", "year"))
+    return counts.select("indicator_code", "year", "flag", "rows", (F.col("rows") / total).alias("share"))
+
+
 def geo_volume(facts: DataFrame, dim_geo: DataFrame) -> DataFrame:
     """Fact count per place name; codes that share a name merge, NULL names form one group.
 

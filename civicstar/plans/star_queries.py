@@ -156,6 +156,11 @@ def null_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.null_count(read_star(spark, data_dir).fact_measurements)
 
 
+def flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of measurements per indicator and year carrying each flag, as a quality signal."""
+    return audit.flag_share(read_star(spark, data_dir).fact_measurements)
+
+
 def geo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact count per place name."""
     star = read_star(spark, data_dir)

@@ -170,6 +170,12 @@ UNION ALL SELECT 'dim_indicator', count(*), count(*) = 0 FROM dim_indicator
 
 NULL_COUNT_SQL = "SELECT count(*) AS n FROM fact_measurements WHERE value IS NULL"
 
+FLAG_SHARE_SQL = """
+SELECT indicator_code, year, flag, count(*) AS rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY indicator_code, year) AS share
+FROM fact_measurements GROUP BY indicator_code, year, flag
+"""
+
 GEO_VOLUME_SQL = """
 SELECT g.geo_name, count(*) AS cnt
 FROM fact_measurements f JOIN dim_geo g ON f.geo_code = g.geo_code GROUP BY g.geo_name
