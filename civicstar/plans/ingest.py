@@ -1,10 +1,12 @@
 """Loading raw inputs into the star: exports, workbook sheets and years-as-columns extracts.
 
 Every source becomes observations; dimension rows, facts and rejects all
-derive from them.  Observations feed several outputs, so they are persisted
-once per load instead of re-reading and re-de-duplicating the raw rows per
-output.  First-wins everywhere follows one explicit order: exports before
-sheets before extracts, then file path, sheet number, row number and column.
+derive from them.  Observations feed several outputs, so they are written once
+per load to the shared checkpoint folder instead of re-reading and
+re-de-duplicating the raw rows per output; a lost executor then costs a
+re-read of those rows only.  First-wins everywhere follows one explicit
+order: exports before sheets before extracts, then file path, sheet number,
+row number and column.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.operators.joins import first_per_key
-from civicstar.session import new_run_folder
+from civicstar.session import new_run_folder, reliable_checkpoint
 from civicstar.sources import exports, sheets, years
 from civicstar.star import DIM_INDICATOR_SCHEMA, Star, conform, read_table
 from civicstar.warehouse import StarStore
@@ -28,7 +30,7 @@ class ExportLoad:
 
     @classmethod
     def of(cls, sdmx_rows: DataFrame) -> "ExportLoad":
-        return cls(exports.observations(sdmx_rows).persist(StorageLevel.MEMORY_AND_DISK))
+        return cls(reliable_checkpoint(exports.observations(sdmx_rows)))
 
     def facts(self) -> DataFrame:
         return exports.export_facts(self.obs)
@@ -53,8 +55,8 @@ class SheetLoad:
 
     @classmethod
     def of(cls, sheet_rows: DataFrame) -> "SheetLoad":
-        lines = sheets.sheet_lines(sheet_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        cells = sheets.sheet_cells(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = reliable_checkpoint(sheets.sheet_lines(sheet_rows))
+        cells = reliable_checkpoint(sheets.sheet_cells(lines))
         return cls(lines, cells)
 
     def facts(self) -> DataFrame:

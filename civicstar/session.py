@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast conversion, partition coalescing and skew-join splitting) and
@@ -41,22 +41,29 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Jobs never fall back to a machine-local folder:
-    callers that run without a cluster setting (tests, local runs) set one first.
+    It is read from the session (the context's checkpoint directory, else
+    ``spark.checkpoint.dir``).  Where neither is set, a ``_checkpoints`` folder
+    inside the warehouse root is used: the storage jobs already write their
+    tables to, never a machine-local temporary folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError(
-            "No checkpoint folder is set; set spark.checkpoint.dir to a shared folder"
-        )
+        found = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Used after the expensive de-duplicating shuffle of a load: every later output
+    reads the written rows, so a lost executor costs a re-read, not a re-parse
+    and re-shuffle of the raw input.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder under which jobs keep their star tables when no path is given.
 
