@@ -171,8 +171,26 @@ SHEET_ROLES_SQL = (
 FROM lines GROUP BY file_path, sheet"""
 )
 
+LOAD_WORKBOOKS_SQL = f"SELECT * FROM ({SHEET_FACTS_LONG_SQL}) UNION ALL SELECT * FROM ({SHEET_FACTS_WIDE_SQL})"
+
+
+def _with_source(sql: str, anchor: str, rank: int) -> str:
+    """``sql`` with the source rank and the line's file path added after the ``anchor`` column."""
+    if anchor not in sql:
+        raise ValueError(f"column {anchor!r} not found")
+    return sql.replace(anchor, f"{anchor}, {rank} AS source_rank, file_path AS src_path", 1)
+
+
+UNION_SOURCES_SQL = (
+    f"SELECT * FROM ({_with_source(LOAD_SDMX_FILES_SQL, 'value, flag', 0)}) UNION ALL "
+    f"SELECT * FROM ({_with_source(SHEET_FACTS_LONG_SQL, 'NULL::VARCHAR AS flag', 1)}) UNION ALL "
+    f"SELECT * FROM ({_with_source(SHEET_FACTS_WIDE_SQL, 'NULL::VARCHAR AS flag', 1)})"
+)
+
 ORACLES = {
     "load_sdmx_files": LOAD_SDMX_FILES_SQL,
+    "load_workbooks": LOAD_WORKBOOKS_SQL,
+    "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
     "build_dim_time": BUILD_DIM_TIME_SQL,
