@@ -171,6 +171,26 @@ SHEET_ROLES_SQL = (
 FROM lines GROUP BY file_path, sheet"""
 )
 
+BUILD_DIM_GEO_SQL = (
+    _EXPORT_OBS.rstrip()
+    + ",\n"
+    + _SHEET_LINES.strip().replace("WITH s AS", "s AS", 1)
+    + """,
+cand AS (
+  SELECT place AS geo_code,
+    CASE WHEN name_pos > 0 THEN coalesce(cells[name_pos], '') ELSE place END AS geo_name,
+    0 AS o_rank, file_path AS o_file, 0 AS o_sheet, row_no AS o_row
+  FROM obs WHERE bindable AND place <> ''
+  UNION ALL
+  SELECT place, place, 1, file_path, sheet_no, row_no
+  FROM lines WHERE kind <> 'ignored' AND place IS NOT NULL AND year IS NOT NULL
+)
+SELECT geo_code, arg_min(geo_name, (o_rank, o_file, o_sheet, o_row)) AS geo_name,
+  substring(geo_code, 1, 2) AS country_code, substring(geo_code, 1, 2) AS iso_code
+FROM cand GROUP BY geo_code
+"""
+)
+
 LOAD_WORKBOOKS_SQL = f"SELECT * FROM ({SHEET_FACTS_LONG_SQL}) UNION ALL SELECT * FROM ({SHEET_FACTS_WIDE_SQL})"
 
 
@@ -190,6 +210,7 @@ UNION_SOURCES_SQL = (
 ORACLES = {
     "load_sdmx_files": LOAD_SDMX_FILES_SQL,
     "load_workbooks": LOAD_WORKBOOKS_SQL,
+    "build_dim_geo": BUILD_DIM_GEO_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
