@@ -71,7 +71,35 @@ FROM areas a CROSS JOIN (SELECT DISTINCT category FROM rules) r
 LEFT JOIN hits h ON h.area_name IS NOT DISTINCT FROM a.area_name AND h.category = r.category
 """
 
+AMENITY_RESPONSE_COUNTS_SQL = r"""
+WITH m AS (
+  SELECT response_id, query_name, fetched_at, body, json_valid(body) AS ok
+  FROM api_responses WHERE service = 'map'
+),
+e AS (
+  SELECT *,
+    CASE WHEN ok AND json_type(body, '$.elements') = 'ARRAY' THEN json_extract(body, '$.elements[*]') END AS els
+  FROM m
+),
+t AS (
+  SELECT *,
+    list_transform(
+      list_filter(coalesce(els, []),
+        lambda x: coalesce(json_type(x, '$.tags') = 'OBJECT' AND list_contains(json_keys(x, '$.tags'), 'total'), false)),
+      lambda x: json_extract_string(x, '$.tags.total')) AS totals
+  FROM e
+)
+SELECT response_id, query_name, fetched_at,
+  CASE WHEN NOT ok THEN NULL
+       WHEN coalesce(list_bool_or(list_transform(totals,
+              lambda x: x IS NULL OR NOT regexp_full_match(x, '-?[0-9]+'))), false) THEN NULL
+       WHEN len(totals) = 0 THEN 0
+       ELSE totals[-1]::BIGINT END AS count
+FROM t
+"""
+
 ORACLES = {
+    "amenity_response_counts": AMENITY_RESPONSE_COUNTS_SQL,
     "aqi_readings": AQI_READINGS_SQL,
     "latest_responses": LATEST_RESPONSES_SQL,
     "aqi_lookup": AQI_LOOKUP_SQL,
