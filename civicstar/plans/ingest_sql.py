@@ -171,6 +171,39 @@ SHEET_ROLES_SQL = (
 FROM lines GROUP BY file_path, sheet"""
 )
 
+BUILD_DIM_INDICATOR_SQL = (
+    _EXPORT_OBS.rstrip()
+    + f""",
+lab AS (
+  SELECT *,
+    list_transform(dim_pos, lambda i: CASE WHEN i < len(header) AND contains(header[i + 1], ' ')
+      AND NOT list_contains({_RESERVED}, header[i + 1]) THEN i + 1 ELSE i END) AS label_pos,
+    coalesce(list_position(header, 'STRUCTURE_NAME'), 0) AS sname_pos
+  FROM obs
+),
+names AS (
+  SELECT file_path,
+    coalesce(arg_min(CASE WHEN sname_pos > 0 THEN coalesce(cells[sname_pos], '') END, row_no),
+      'Unknown Dataset') AS dataset_name
+  FROM lab GROUP BY file_path
+),
+firsts AS (
+  SELECT indicator_code,
+    arg_min(struct_pack(
+      label_text := array_to_string(list_transform(label_pos, lambda i: coalesce(nullif(cells[i], ''), 'nan')), ' - '),
+      unit := CASE WHEN unit_pos > 0 THEN coalesce(cells[unit_pos], '') ELSE 'N/A' END,
+      domain := split_part(dataset_id, '_', 1),
+      file_path := file_path), (file_path, row_no)) AS f
+  FROM lab WHERE bindable GROUP BY indicator_code
+)
+SELECT indicator_code,
+  CASE WHEN trim(f.label_text, ' -') = '' THEN n.dataset_name
+       ELSE n.dataset_name || ': ' || trim(f.label_text, ' -') END AS indicator_name,
+  n.dataset_name, f.unit, f.domain
+FROM firsts JOIN names n ON n.file_path = f.file_path
+"""
+)
+
 BUILD_DIM_GEO_SQL = (
     _EXPORT_OBS.rstrip()
     + ",\n"
@@ -211,6 +244,7 @@ ORACLES = {
     "load_sdmx_files": LOAD_SDMX_FILES_SQL,
     "load_workbooks": LOAD_WORKBOOKS_SQL,
     "build_dim_geo": BUILD_DIM_GEO_SQL,
+    "build_dim_indicator": BUILD_DIM_INDICATOR_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
