@@ -161,6 +161,31 @@ WHERE place IS NOT NULL AND year IS NOT NULL
   AND (coalesce(cells[col_pos], '') = '' OR regexp_full_match(cells[col_pos], {_DECIMAL}))"""
 )
 
+SHEET_INDICATORS_SQL = (
+    _SHEET_LINES
+    + f""",
+wide_cols AS (
+  SELECT lines.*, unnest(list_filter(range(1, len(header) + 1), lambda i: i <> place_pos AND i <> time_pos)) AS col_pos
+  FROM lines WHERE kind = 'wide' AND year IS NOT NULL
+),
+cand AS (
+  SELECT {_code('code_base')} AS indicator_code, sheet || ' (' || file_path || ')' AS indicator_name,
+    file_path, sheet, sheet_no, value_pos AS col_pos
+  FROM lines WHERE kind = 'long'
+  UNION ALL
+  SELECT {_code("code_base || '_' || coalesce(header[col_pos], '')")}, header[col_pos],
+    file_path, sheet, sheet_no, col_pos
+  FROM wide_cols
+),
+firsts AS (
+  SELECT indicator_code,
+    arg_min(struct_pack(n := indicator_name, d := file_path || ' - ' || sheet), (file_path, sheet_no, col_pos)) AS f
+  FROM cand GROUP BY indicator_code
+)
+SELECT indicator_code, f.n AS indicator_name, f.d AS dataset_name, 'N/A' AS unit, 'EXCEL' AS domain
+FROM firsts"""
+)
+
 SHEET_ROLES_SQL = (
     _SHEET_LINES
     + """SELECT file_path, sheet, min(sheet_no) AS sheet_no,
@@ -245,6 +270,7 @@ ORACLES = {
     "load_workbooks": LOAD_WORKBOOKS_SQL,
     "build_dim_geo": BUILD_DIM_GEO_SQL,
     "build_dim_indicator": BUILD_DIM_INDICATOR_SQL,
+    "sheet_indicators": SHEET_INDICATORS_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
