@@ -249,6 +249,31 @@ FROM cand GROUP BY geo_code
 """
 )
 
+LOAD_REJECTS_SQL = (
+    _EXPORT_OBS.rstrip()
+    + ",\n"
+    + _SHEET_LINES.strip().replace("WITH s AS", "s AS", 1)
+    + f""",
+sheet_vals AS (
+  SELECT file_path, sheet, row_no, header, cells,
+    unnest(CASE WHEN kind = 'long' THEN [value_pos]
+      ELSE list_filter(range(1, len(header) + 1), lambda i: i <> place_pos AND i <> time_pos) END) AS col_pos
+  FROM lines WHERE kind <> 'ignored' AND place IS NOT NULL AND year IS NOT NULL
+)
+SELECT 'csv' AS source, file_path, NULL::VARCHAR AS sheet, row_no::BIGINT AS row_no, NULL::VARCHAR AS column_name,
+  CASE WHEN place = '' THEN 'blank_place' WHEN year IS NULL THEN 'bad_period' ELSE 'bad_value' END AS reason
+FROM obs WHERE bindable AND (place = '' OR year IS NULL OR (value_text <> '' AND value IS NULL))
+UNION ALL
+SELECT 'sheet', file_path, sheet, row_no, NULL,
+  CASE WHEN place IS NULL THEN 'blank_place' ELSE 'bad_period' END
+FROM lines WHERE kind <> 'ignored' AND (place IS NULL OR year IS NULL)
+UNION ALL
+SELECT 'sheet', file_path, sheet, row_no, header[col_pos], 'bad_value'
+FROM sheet_vals
+WHERE coalesce(cells[col_pos], '') <> '' AND NOT regexp_full_match(cells[col_pos], {_DECIMAL})
+"""
+)
+
 LOAD_WORKBOOKS_SQL = f"SELECT * FROM ({SHEET_FACTS_LONG_SQL}) UNION ALL SELECT * FROM ({SHEET_FACTS_WIDE_SQL})"
 
 
@@ -271,6 +296,7 @@ ORACLES = {
     "build_dim_geo": BUILD_DIM_GEO_SQL,
     "build_dim_indicator": BUILD_DIM_INDICATOR_SQL,
     "sheet_indicators": SHEET_INDICATORS_SQL,
+    "load_rejects": LOAD_REJECTS_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
