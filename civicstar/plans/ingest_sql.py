@@ -196,6 +196,35 @@ SHEET_ROLES_SQL = (
 FROM lines GROUP BY file_path, sheet"""
 )
 
+SDMX_FILE_ROLES_SQL = (
+    _EXPORT_OBS.rstrip()
+    + f""",
+lab AS (
+  SELECT *,
+    list_transform(dim_pos, lambda i: CASE WHEN i < len(header) AND contains(header[i + 1], ' ')
+      AND NOT list_contains({_RESERVED}, header[i + 1]) THEN i + 1 ELSE i END) AS label_pos,
+    coalesce(list_position(header, 'STRUCTURE_NAME'), 0) AS sname_pos
+  FROM obs
+),
+per_file AS (
+  SELECT file_path,
+    arg_min(struct_pack(header := header, dataset_id := dataset_id, place_pos := place_pos, name_pos := name_pos,
+      dim_pos := dim_pos, label_pos := label_pos, flag_pos := flag_pos, unit_pos := unit_pos,
+      bindable := bindable), row_no) AS r,
+    coalesce(arg_min(CASE WHEN sname_pos > 0 THEN coalesce(cells[sname_pos], '') END, row_no),
+      'Unknown Dataset') AS dataset_name
+  FROM lab GROUP BY file_path
+)
+SELECT file_path, r.dataset_id AS dataset_id, split_part(r.dataset_id, '_', 1) AS domain,
+  CASE WHEN r.place_pos > 0 THEN r.header[r.place_pos] END AS place_column,
+  CASE WHEN r.name_pos > 0 THEN r.header[r.name_pos] END AS name_column,
+  list_transform(r.dim_pos, lambda i: r.header[i]) AS dimensions,
+  list_transform(r.label_pos, lambda i: r.header[i]) AS labels,
+  r.flag_pos > 0 AS has_flag, r.unit_pos > 0 AS has_unit, r.bindable AS bindable, dataset_name
+FROM per_file
+"""
+)
+
 BUILD_DIM_INDICATOR_SQL = (
     _EXPORT_OBS.rstrip()
     + f""",
@@ -297,6 +326,7 @@ ORACLES = {
     "build_dim_indicator": BUILD_DIM_INDICATOR_SQL,
     "sheet_indicators": SHEET_INDICATORS_SQL,
     "load_rejects": LOAD_REJECTS_SQL,
+    "sdmx_file_roles": SDMX_FILE_ROLES_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
