@@ -107,6 +107,11 @@ SELECT file_path, series_code, series_name, country_code, country_name,
 FROM long WHERE regexp_full_match(cell, {_DECIMAL})
 """
 
+LOAD_YEARS_WIDE_SQL = f"""
+SELECT country_code AS geo_code, year, series_code AS indicator_code, value, NULL::VARCHAR AS flag
+FROM ({YEARS_UNPIVOT_SQL})
+"""
+
 # Sheet rows of real workbooks with their roles, kind, place and year.
 _SHEET_LINES = r"""
 WITH s AS (
@@ -327,6 +332,7 @@ ORACLES = {
     "sheet_indicators": SHEET_INDICATORS_SQL,
     "load_rejects": LOAD_REJECTS_SQL,
     "sdmx_file_roles": SDMX_FILE_ROLES_SQL,
+    "load_years_wide": LOAD_YEARS_WIDE_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
