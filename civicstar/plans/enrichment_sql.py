@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the response jobs in ``civicstar.plans.enrichment``."""
 
+from civicstar.plans.ingest_sql import LOAD_SDMX_FILES_SQL
+
 AQI_READINGS_SQL = """
 WITH a AS (
   SELECT response_id, query_name, fetched_at, body, json_valid(body) AS ok_json
@@ -98,8 +100,16 @@ SELECT response_id, query_name, fetched_at,
 FROM t
 """
 
+# The stored facts followed by every export fact of a fresh load of the exports.
+STAR_INCREMENTAL_LOAD_SQL = (
+    "SELECT geo_code, year, indicator_code, value, flag FROM fact_measurements UNION ALL SELECT * FROM ("
+    + LOAD_SDMX_FILES_SQL
+    + ")"
+)
+
 ORACLES = {
     "amenity_response_counts": AMENITY_RESPONSE_COUNTS_SQL,
+    "star_incremental_load": STAR_INCREMENTAL_LOAD_SQL,
     "aqi_readings": AQI_READINGS_SQL,
     "latest_responses": LATEST_RESPONSES_SQL,
     "aqi_lookup": AQI_LOOKUP_SQL,

@@ -324,6 +324,8 @@ UNION_SOURCES_SQL = (
     f"SELECT * FROM ({_with_source(SHEET_FACTS_WIDE_SQL, 'NULL::VARCHAR AS flag', 1)})"
 )
 
+LOAD_STAR_SQL = f"SELECT geo_code, year, indicator_code, value, flag FROM ({UNION_SOURCES_SQL})"
+
 ORACLES = {
     "load_sdmx_files": LOAD_SDMX_FILES_SQL,
     "load_workbooks": LOAD_WORKBOOKS_SQL,
@@ -333,6 +335,7 @@ ORACLES = {
     "load_rejects": LOAD_REJECTS_SQL,
     "sdmx_file_roles": SDMX_FILE_ROLES_SQL,
     "load_years_wide": LOAD_YEARS_WIDE_SQL,
+    "load_star": LOAD_STAR_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "load_counts": LOAD_COUNTS_SQL,
     "sdmx_layouts": SDMX_LAYOUTS_SQL,
