@@ -154,7 +154,7 @@ def coverage_filter(facts: DataFrame, required: DataFrame, min_pct: int = 70) ->
     ``100 * present >= min_pct * required`` is done in integers.
     """
     req = broadcast_if_small(required.select("indicator_code").where(F.col("indicator_code").isNotNull()).distinct())
-    n_required = req.agg(F.count(F.lit(1)).alias("required"))
+    n_required = req.agg(F.count(F.lit(1))).scalar()
     present = (
         facts.where(F.col("geo_code").isNotNull() & F.col("value").isNotNull())
         .select("geo_code", "indicator_code")
@@ -164,7 +164,7 @@ def coverage_filter(facts: DataFrame, required: DataFrame, min_pct: int = 70) ->
         .agg(F.count(F.lit(1)).alias("present"))
     )
     return (
-        present.crossJoin(F.broadcast(n_required))
+        present.withColumn("required", n_required)
         .where(F.lit(100) * F.col("present") >= F.lit(int(min_pct)) * F.col("required"))
         .select("geo_code", "present", "required")
     )

@@ -119,14 +119,9 @@ def nearest_year(facts: DataFrame, targets: list[int], tolerance: int = 1) -> Da
     per (series, target) the closest year wins, the earlier year on a tie.
     """
     spark = facts.sparkSession
-    tgt = spark.createDataFrame([(int(t),) for t in targets], "target_year INT")
-    offsets = spark.range(-tolerance, tolerance + 1).select(F.col("id").cast("int").alias("d"))
     # target years with each admissible source year: |targets| * (2 * tolerance + 1) rows
-    wanted = F.broadcast(
-        tgt.crossJoin(offsets).select(
-            "target_year", (F.col("target_year") + F.col("d")).alias("year")
-        )
-    )
+    pairs = sorted({(int(t), int(t) + d) for t in targets for d in range(-tolerance, tolerance + 1)})
+    wanted = F.broadcast(spark.createDataFrame(pairs, "target_year INT, year INT"))
     cand = yearly_means(facts).join(wanted, "year")
     best = cand.groupBy("geo_code", "indicator_code", "target_year").agg(
         F.min_by(

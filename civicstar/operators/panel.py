@@ -3,8 +3,10 @@
 The long fact table is reduced to one row per place (or per place and year)
 before anything else happens, so every later step moves a handful of rows per
 place instead of facts.  Column-wide statistics (means, minima, maxima,
-deviations) are one-row aggregates joined back by a broadcast of that single
-row; an unpartitioned window would pull every row into one task instead.
+deviations) are one-row aggregates read as scalar subqueries: Spark computes
+them once, with partial aggregation on every partition, and uses the values as
+constants in the per-row projection.  An unpartitioned window would pull every
+row into one task instead.
 """
 
 from __future__ import annotations
@@ -103,6 +105,34 @@ def country_year_panel(star: Star, since: int | None = 2018, match: str = "prefi
     )
 
 
+def window_pivot(
+    star: Star, windows: dict[str, tuple[int, int]], match: str = "prefix"
+) -> DataFrame:
+    """Category means per (window, geo_name, country_code), one pass for all windows.
+
+    ``windows`` maps a label to an inclusive (first, last) year range.  Yearly
+    sums per place and category are labelled with the windows holding their
+    year (ranges may overlap) and pivoted per window, so each window's table is
+    the ranking's pivot restricted to its years.
+    """
+    sums = category_sums(star, None, match, by_year=True)
+    labels = F.filter(
+        F.array(
+            *[
+                F.when(F.col("year").between(lo, hi), F.lit(label))
+                for label, (lo, hi) in windows.items()
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    per_window = (
+        sums.select(*PLACE_KEYS, "category", "s", "n", F.explode(labels).alias("window"))
+        .groupBy("window", *PLACE_KEYS, "category")
+        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    )
+    return pivot_categories(per_window, ["window", *PLACE_KEYS])
+
+
 def fill_group_mean(
     wide: DataFrame, cols: list[str] = CATEGORY_NAMES, group: list[str] = ["country_code"]
 ) -> DataFrame:
@@ -129,8 +159,13 @@ def column_stats(wide: DataFrame, cols: list[str], stats: dict[str, callable]) -
 
 
 def with_stats(wide: DataFrame, cols: list[str], stats: dict[str, callable]) -> DataFrame:
-    """``wide`` with its one-row column statistics attached to every row."""
-    return wide.crossJoin(F.broadcast(column_stats(wide, cols, stats)))
+    """``wide`` with its column statistics attached to every row as constants.
+
+    Each statistic is a scalar subquery over one aggregate; the optimizer merges
+    subqueries over the same plan, so the statistics cost one pass together.
+    """
+    agg = column_stats(wide, cols, stats)
+    return wide.select("*", *[agg.select(name).scalar().alias(name) for name in agg.columns])
 
 
 def _replace(wide: DataFrame, exprs: dict[str, Column]) -> list[Column]:
@@ -216,15 +251,12 @@ def qol_score_expr(beds: Column) -> Column:
 
 def smart_score(scaled: DataFrame) -> DataFrame:
     """Smart-economy score of each place from min-max scaled categories."""
-    present = scaled.agg(
-        (F.count("Internet") > 0).alias("_has_i"), (F.count("E_Gov") > 0).alias("_has_e")
-    )
-    joined = scaled.crossJoin(F.broadcast(present))
-    return joined.select(
+    present = scaled.agg((F.count("Internet") > 0) & (F.count("E_Gov") > 0)).scalar()
+    return scaled.select(
         *PLACE_KEYS,
-        smart_score_expr(
-            F.col("Internet"), F.col("E_Gov"), F.col("Unemployment"), F.col("_has_i") & F.col("_has_e")
-        ).alias("Smart_Score"),
+        smart_score_expr(F.col("Internet"), F.col("E_Gov"), F.col("Unemployment"), present).alias(
+            "Smart_Score"
+        ),
     )
 
 
@@ -233,15 +265,24 @@ def qol_score(scaled: DataFrame) -> DataFrame:
     return scaled.select(*PLACE_KEYS, qol_score_expr(F.col("HospitalBeds")).alias("QoL_Score"))
 
 
-def scores_from_filled(country_filled: DataFrame) -> DataFrame:
+def scores_from_filled(country_filled: DataFrame, group: list[str] = []) -> DataFrame:
     """Global fill, min-max scaling and both scores in one pass over the per-place table.
 
     One aggregate gives each column's mean, minimum and maximum.  The mean lies
     between the minimum and maximum, so filling with it cannot move them; the
-    bounds are still widened by the mean to stay exact under rounding.
+    bounds are still widened by the mean to stay exact under rounding.  With
+    ``group`` (e.g. a year window) the statistics are taken per group: one row
+    per group, joined back on it, and the group columns lead the output.
     """
     cols = CATEGORY_NAMES
-    joined = with_stats(country_filled, cols, {"avg": F.avg, "min": F.min, "max": F.max})
+    stats = {"avg": F.avg, "min": F.min, "max": F.max}
+    if group:
+        per_group = country_filled.groupBy(*group).agg(
+            *[fn(F.col(c)).alias(f"_{name}_{c}") for c in cols for name, fn in stats.items()]
+        )
+        joined = country_filled.join(broadcast_if_small(per_group), group)
+    else:
+        joined = with_stats(country_filled, cols, stats)
     scaled = {}
     for c in cols:
         avg = F.col(f"_avg_{c}")
@@ -251,6 +292,7 @@ def scores_from_filled(country_filled: DataFrame) -> DataFrame:
         scaled[c] = scaled_minmax(x, lo, hi)
     gate = F.col("_avg_Internet").isNotNull() & F.col("_avg_E_Gov").isNotNull()
     return joined.select(
+        *group,
         *PLACE_KEYS,
         smart_score_expr(scaled["Internet"], scaled["E_Gov"], scaled["Unemployment"], gate).alias(
             "Smart_Score"

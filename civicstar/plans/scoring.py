@@ -10,9 +10,11 @@ weighted into two scores, sorted by quality of life.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicstar.operators import panel
+from civicstar.operators.ranking import positions
 from civicstar.star import Star, read_star
 
 SCORE_COLUMNS = ["geo_name", "Smart_Score", "QoL_Score"]
@@ -30,6 +32,63 @@ def rank_places(star: Star, since: int = 2018, match: str = "prefix") -> DataFra
     return panel.rank_scores(panel.scores_from_filled(filled))
 
 
+def window_ranks(
+    star: Star, windows: dict[str, tuple[int, int]], match: str = "prefix"
+) -> DataFrame:
+    """Per window and place: both scores and the place's position in that window's ranking.
+
+    Each window is scored exactly as the full ranking is (country fill, overall
+    fill and scaling within the window); positions follow the ranking's order.
+    """
+    wide = panel.window_pivot(star, windows, match).persist(StorageLevel.MEMORY_AND_DISK)
+    filled = panel.fill_group_mean(wide, group=["window", "country_code"])
+    scores = panel.scores_from_filled(filled, group=["window"])
+    return positions(
+        scores,
+        ["window"],
+        [F.col("QoL_Score").desc(), F.col("geo_name").asc(), F.col("country_code").asc()],
+        name="rank",
+    )
+
+
+def rank_stability(
+    star: Star,
+    early: tuple[int, int] = (2018, 2020),
+    late: tuple[int, int] = (2021, 2024),
+    match: str = "prefix",
+) -> DataFrame:
+    """Each place's rank and quality-of-life score in an early and a late year window.
+
+    ``rank_change`` is early rank minus late rank, so a place that climbed has a
+    positive change.  A place scored in only one window keeps its row, with
+    NULLs for the other.
+    """
+    ranks = window_ranks(star, {"early": early, "late": late}, match)
+
+    def pick(column: str, label: str) -> Column:
+        return F.max(F.when(F.col("window") == label, F.col(column)))
+
+    # one row per place from both windows' rows: a grouping, so a place
+    # without a country still meets itself, and only one shuffle
+    return (
+        ranks.groupBy(*panel.PLACE_KEYS)
+        .agg(
+            pick("rank", "early").alias("early_rank"),
+            pick("rank", "late").alias("late_rank"),
+            pick("QoL_Score", "early").alias("early_qol"),
+            pick("QoL_Score", "late").alias("late_qol"),
+        )
+        .select(
+            *panel.PLACE_KEYS,
+            "early_rank",
+            "late_rank",
+            (F.col("early_rank") - F.col("late_rank")).alias("rank_change"),
+            "early_qol",
+            "late_qol",
+        )
+    )
+
+
 def score_table(star: Star, since: int = 2018, match: str = "prefix") -> DataFrame:
     """The exported ranking: ``geo_name, Smart_Score, QoL_Score`` in rank order."""
     return rank_places(star, since, match).select(*SCORE_COLUMNS)
@@ -48,6 +107,11 @@ def score_places_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_table(read_star(spark, data_dir), match="exact")
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each place's quality-of-life rank moved from 2018-2020 to 2021-2024."""
+    return rank_stability(read_star(spark, data_dir))
+
+
 def top_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best places by quality of life."""
     return score_table(read_star(spark, data_dir)).limit(k)

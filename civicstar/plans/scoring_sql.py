@@ -136,6 +136,28 @@ SCORE_PLACES_SQL = (
     + "ORDER BY QoL_Score DESC, geo_name, country_code"
 )
 TOP_SCORES_SQL = SCORE_PLACES_SQL + " LIMIT 10"
+
+
+def _window_ranking(first: int, last: int) -> str:
+    """The ranking over facts of years first..last, with each place's position."""
+    return (
+        _RANKED.replace("f.year >= 2018", f"f.year BETWEEN {first} AND {last}")
+        + "SELECT geo_name, country_code, QoL_Score AS qol, "
+        + "row_number() OVER (ORDER BY QoL_Score DESC, geo_name, country_code NULLS FIRST) AS rank "
+        + "FROM scores"
+    )
+
+
+# Positions in the 2018-2020 and the 2021-2024 rankings, side by side per place.
+SCORE_STABILITY_SQL = f"""
+SELECT coalesce(e.geo_name, l.geo_name) AS geo_name,
+       coalesce(e.country_code, l.country_code) AS country_code,
+       e.rank AS early_rank, l.rank AS late_rank, e.rank - l.rank AS rank_change,
+       e.qol AS early_qol, l.qol AS late_qol
+FROM ({_window_ranking(2018, 2020)}) e
+FULL JOIN ({_window_ranking(2021, 2024)}) l
+  ON e.geo_name = l.geo_name AND e.country_code IS NOT DISTINCT FROM l.country_code
+"""
 SCORE_PLACES_EXACT_SQL = SCORE_PLACES_SQL.replace(_PAIRS, _PAIRS_EXACT)
 
 
