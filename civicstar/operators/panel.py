@@ -3,10 +3,9 @@
 The long fact table is reduced to one row per place (or per place and year)
 before anything else happens, so every later step moves a handful of rows per
 place instead of facts.  Column-wide statistics (means, minima, maxima,
-deviations) are one-row aggregates read as scalar subqueries: Spark computes
-them once, with partial aggregation on every partition, and uses the values as
-constants in the per-row projection.  An unpartitioned window would pull every
-row into one task instead.
+deviations) are one-row aggregates, computed once with partial aggregation on
+every partition and used as constants in the per-row projection.  An
+unpartitioned window would pull every row into one task instead.
 """
 
 from __future__ import annotations
@@ -161,11 +160,17 @@ def column_stats(wide: DataFrame, cols: list[str], stats: dict[str, callable]) -
 def with_stats(wide: DataFrame, cols: list[str], stats: dict[str, callable]) -> DataFrame:
     """``wide`` with its column statistics attached to every row as constants.
 
-    Each statistic is a scalar subquery over one aggregate; the optimizer merges
-    subqueries over the same plan, so the statistics cost one pass together.
+    The statistics are one row of numbers, whatever the table size.  They are
+    computed first (one aggregation, partial on every partition) and enter the
+    per-row projection as literals, as Spark does with a scalar subquery; doing
+    it once per step keeps chained steps (fill, clip, scale) from nesting each
+    other's statistics inside their own.
     """
     agg = column_stats(wide, cols, stats)
-    return wide.select("*", *[agg.select(name).scalar().alias(name) for name in agg.columns])
+    row = agg.first()
+    return wide.select(
+        "*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in agg.schema.fields]
+    )
 
 
 def _replace(wide: DataFrame, exprs: dict[str, Column]) -> list[Column]:
