@@ -270,7 +270,9 @@ def qol_score(scaled: DataFrame) -> DataFrame:
     return scaled.select(*PLACE_KEYS, qol_score_expr(F.col("HospitalBeds")).alias("QoL_Score"))
 
 
-def scores_from_filled(country_filled: DataFrame, group: list[str] = []) -> DataFrame:
+def scores_from_filled(
+    country_filled: DataFrame, group: list[str] = [], with_components: bool = False
+) -> DataFrame:
     """Global fill, min-max scaling and both scores in one pass over the per-place table.
 
     One aggregate gives each column's mean, minimum and maximum.  The mean lies
@@ -278,6 +280,7 @@ def scores_from_filled(country_filled: DataFrame, group: list[str] = []) -> Data
     bounds are still widened by the mean to stay exact under rounding.  With
     ``group`` (e.g. a year window) the statistics are taken per group: one row
     per group, joined back on it, and the group columns lead the output.
+    ``with_components`` keeps each category's filled, scaled value before the scores.
     """
     cols = CATEGORY_NAMES
     stats = {"avg": F.avg, "min": F.min, "max": F.max}
@@ -296,9 +299,11 @@ def scores_from_filled(country_filled: DataFrame, group: list[str] = []) -> Data
         hi = F.greatest(F.col(f"_max_{c}"), avg)
         scaled[c] = scaled_minmax(x, lo, hi)
     gate = F.col("_avg_Internet").isNotNull() & F.col("_avg_E_Gov").isNotNull()
+    components = [scaled[c].alias(c) for c in cols] if with_components else []
     return joined.select(
         *group,
         *PLACE_KEYS,
+        *components,
         smart_score_expr(scaled["Internet"], scaled["E_Gov"], scaled["Unemployment"], gate).alias(
             "Smart_Score"
         ),

@@ -112,6 +112,12 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_stability(read_star(spark, data_dir))
 
 
+def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's filled, scaled category values beside both scores: what drives its rank."""
+    wide = panel.category_pivot(read_star(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return panel.scores_from_filled(panel.fill_group_mean(wide), with_components=True)
+
+
 def top_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best places by quality of life."""
     return score_table(read_star(spark, data_dir)).limit(k)

@@ -137,6 +137,14 @@ SCORE_PLACES_SQL = (
 )
 TOP_SCORES_SQL = SCORE_PLACES_SQL + " LIMIT 10"
 
+# Filled, scaled category values of each place beside its two scores.
+SCORE_BREAKDOWN_SQL = (
+    _RANKED
+    + f"SELECT s.{_WIDE_COLS.replace(', ', ', s.')}, c.Smart_Score, c.QoL_Score "
+    + "FROM scaled s JOIN scores c "
+    + "ON s.geo_name = c.geo_name AND s.country_code IS NOT DISTINCT FROM c.country_code"
+)
+
 
 def _window_ranking(first: int, last: int) -> str:
     """The ranking over facts of years first..last, with each place's position."""
