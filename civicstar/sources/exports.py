@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civicstar.functions.text import base_name, country_of, is_blank, parse_decimal, year_of
 from civicstar.operators.joins import first_per_key
+from civicstar.operators.sizing import broadcast_if_small
 
 # Base-name suffix of a linear export; '... (1).csv' copies do not match.
 EXPORT_SUFFIX = "_page_linear_2_0.csv"
@@ -65,8 +66,8 @@ def export_lines(rows: DataFrame) -> DataFrame:
     return rows.where(base_name(F.col("file_path")).endswith(EXPORT_SUFFIX))
 
 
-def with_roles(lines: DataFrame) -> DataFrame:
-    """Attach the column roles each line's header binds (positions are 1-based, 0 = absent)."""
+def header_roles(headers: DataFrame) -> DataFrame:
+    """The column roles each distinct ``header`` binds (positions are 1-based, 0 = absent)."""
     h = F.col("header")
     n = F.size(h)
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
@@ -82,11 +83,8 @@ def with_roles(lines: DataFrame) -> DataFrame:
             (i < n) & (F.instr(F.get(h, i), " ") > 0) & not_reserved(F.get(h, i)), i + 1
         ).otherwise(i),
     )
-    dataset_id = F.upper(F.substring_index(base_name(F.col("file_path")), "_page_", 1))
-    return lines.select(
-        "*",
-        dataset_id.alias("dataset_id"),
-        F.substring_index(dataset_id, "_", 1).alias("domain"),
+    return headers.select(
+        "header",
         _position(h, lambda x: x.isin(PLACE_HEADERS)).alias("place_pos"),
         _position(h, lambda x: F.instr(x, "Geopolitical") > 0).alias("name_pos"),
         F.array_position(h, "TIME_PERIOD").cast("int").alias("time_pos"),
@@ -101,6 +99,27 @@ def with_roles(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_roles(lines: DataFrame) -> DataFrame:
+    """Attach the column roles each line's header binds, and the dataset its file names.
+
+    Roles depend on the header alone, and a header repeats on every line of its
+    file, so they are bound once per distinct header (one row per layout,
+    broadcast after a size check) and joined back on it, NULL-safe, instead of
+    re-running the array functions on every line.
+    """
+    roles = broadcast_if_small(
+        header_roles(lines.select("header").distinct()).withColumnRenamed("header", "_header")
+    )
+    dataset_id = F.upper(F.substring_index(base_name(F.col("file_path")), "_page_", 1))
+    bound = lines.join(roles, lines["header"].eqNullSafe(roles["_header"]), "left").drop("_header")
+    return bound.select(
+        *lines.columns,
+        dataset_id.alias("dataset_id"),
+        F.substring_index(dataset_id, "_", 1).alias("domain"),
+        *[c for c in roles.columns if c != "_header"],
+    )
+
+
 def _cells_at(positions: Column) -> Column:
     """Cells at the given positions, a blank one written as 'nan'."""
     return F.transform(
