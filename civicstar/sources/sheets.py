@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from civicstar.functions.text import base_name, is_blank, parse_decimal, year_of
 from civicstar.operators.joins import first_per_key
+from civicstar.operators.sizing import broadcast_if_small
 
 PLACE_WORDS = ["city", "geo", "country"]
 TIME_WORDS = ["year", "time"]
@@ -46,18 +47,33 @@ def sheet_code(path: Column, sheet: Column, column: Column | None = None) -> Col
 
 
 def sheet_lines(rows: DataFrame) -> DataFrame:
-    """Rows of real workbooks (lock-file copies, base names starting '~$', are dropped) with roles."""
+    """Rows of real workbooks (lock-file copies, base names starting '~$', are dropped) with roles.
+
+    The role positions depend on the header alone, which every row of a sheet
+    repeats: they are found once per distinct header (broadcast after a size
+    check) and joined back on it, NULL-safe.
+    """
     h = F.col("header")
-    place_pos = _leftmost(h, PLACE_WORDS)
-    time_pos = _leftmost(h, TIME_WORDS)
-    value_pos = _leftmost(h, VALUE_WORDS)
+    real = rows.where(~base_name(F.col("file_path")).startswith(LOCK_PREFIX))
+    roles = broadcast_if_small(
+        real.select("header")
+        .distinct()
+        .select(
+            h.alias("_header"),
+            _leftmost(h, PLACE_WORDS).alias("place_pos"),
+            _leftmost(h, TIME_WORDS).alias("time_pos"),
+            _leftmost(h, VALUE_WORDS).alias("value_pos"),
+        )
+    )
+    with_pos = real.join(roles, real["header"].eqNullSafe(roles["_header"]), "left").select(
+        *real.columns, "place_pos", "time_pos", "value_pos"
+    )
+    place_pos, time_pos, value_pos = F.col("place_pos"), F.col("time_pos"), F.col("value_pos")
     kind = (
         F.when((place_pos == 0) | (time_pos == 0), F.lit("ignored"))
         .when(value_pos > 0, F.lit("long"))
         .otherwise(F.lit("wide"))
     )
-    real = rows.where(~base_name(F.col("file_path")).startswith(LOCK_PREFIX))
-    with_pos = real.select("*", place_pos.alias("place_pos"), time_pos.alias("time_pos"), value_pos.alias("value_pos"))
     cell = lambda pos: F.get(F.col("cells"), pos - 1)  # 1-based; NULL when absent or empty
     place = cell(F.col("place_pos"))
     return with_pos.select(
