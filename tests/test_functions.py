@@ -125,3 +125,34 @@ def test_broadcast_only_below_both_limits(spark):
     assert fits(df, max_rows=100, max_bytes=100 * 18)
     assert not fits(df, max_rows=99)
     assert not fits(df, max_rows=100, max_bytes=100 * 18 - 1)
+
+
+def test_export_roles_bound_per_header_keep_every_line(spark):
+    from civicstar.sources.exports import with_roles
+
+    # made-up export lines: two layouts, a line delivered twice and a line without a header
+    a = ["freq", "na_item", "National accounts indicator", "geo", "Geopolitical entity (reporting)", "TIME_PERIOD",
+         "OBS_VALUE", "OBS_FLAG"]
+    b = ["indic", "Indicator name", "cities", "TIME_PERIOD", "OBS_VALUE"]
+    path_a, path_b = "/x/ilc_a_page_linear_2_0.csv", "/x/urb_b_page_linear_2_0.csv"
+    rows = [
+        (path_a, 1, a, ["A", "B1G", "Value added", "AT", "Austria", "2020", "1.5", ""]),
+        (path_a, 1, a, ["A", "B1G", "Value added", "AT", "Austria", "2020", "1.5", ""]),
+        (path_a, 2, a, ["A", "B1G", "Value added", "BE", "Belgium", "2021", "2", "p"]),
+        (path_b, 1, b, ["EC1", "Population", "AT001C", "2019", "7"]),
+        (path_b, 2, None, ["EC1", "Population", "AT001C", "2019", "7"]),
+    ]
+    lines = spark.createDataFrame(rows, "file_path STRING, row_no BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>")
+    got = sorted(
+        (r.file_path, r.row_no, r.place_pos, r.name_pos, r.time_pos, r.value_pos, r.flag_pos, tuple(r.dim_pos or []),
+         tuple(r.label_pos or []), r.bindable, r.dataset_id)
+        for r in with_roles(lines).collect()
+    )
+    assert len(got) == len(rows)
+    # reserved headers never form the code; a spaced header after a dimension labels it
+    assert got[0] == (path_a, 1, 4, 5, 6, 7, 8, (2,), (3,), True, "ILC_A")
+    assert got[0] == got[1]
+    assert got[2][2:10] == got[0][2:10]
+    assert got[3] == (path_b, 1, 3, 0, 4, 5, 0, (1,), (2,), True, "URB_B")
+    # a line without a header binds no role and is never a fact
+    assert got[4][0:2] == (path_b, 2) and not got[4][9]
