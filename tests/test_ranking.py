@@ -69,3 +69,20 @@ def test_rank_stability_on_a_hand_built_star(spark):
     assert got[("Gamma", None)][:3] == (2, 3, -1)
     assert abs(got[("Gamma", None)][3] - 0.2) < 1e-12 and got[("Gamma", None)][4] == 0.0
     assert got[("Delta", "XB")] == (None, 2, None, None, 0.5)
+
+
+def test_rank_stability_is_empty_and_typed_without_window_facts(spark):
+    from civicstar.plans.scoring import rank_stability
+    from civicstar.star import DIM_GEO_SCHEMA, DIM_INDICATOR_SCHEMA, DIM_TIME_SCHEMA, FACT_SCHEMA, Star
+
+    beds = "HLTH_RS_BDS1"
+    star = Star(
+        dim_geo=spark.createDataFrame([("A1", "Alpha", "XA", None)], DIM_GEO_SCHEMA),
+        dim_time=spark.createDataFrame([(2010,)], DIM_TIME_SCHEMA),
+        dim_indicator=spark.createDataFrame([(beds, "beds", "health", "N/A", "HLTH")], DIM_INDICATOR_SCHEMA),
+        fact_measurements=spark.createDataFrame([("A1", 2010, beds, 1.0, None)], FACT_SCHEMA),
+    )
+    df = rank_stability(star)
+    assert df.collect() == []
+    assert df.columns == ["geo_name", "country_code", "early_rank", "late_rank", "rank_change", "early_qol", "late_qol"]
+    assert dict(df.dtypes)["early_rank"] == "bigint" and dict(df.dtypes)["late_qol"] == "double"
