@@ -64,6 +64,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared checkpoint folder and read back.
+
+    Later steps read the file instead of computing ``df`` again, each only the
+    columns it needs, and a lost executor costs no more than another read.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder under which jobs keep their star tables when no path is given.
 
