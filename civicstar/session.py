@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,18 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session's own process found it.
+
+    Needed when the package is neither installed nor on PYTHONPATH.  Workers on
+    machines without that folder need it installed or passed with --py-files.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder under which jobs keep their star tables when no path is given.
 
