@@ -20,6 +20,7 @@ in exact steps, each of which keeps every string that has an equal:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +116,7 @@ def _batch(parts: list, schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
 
 
-def _unit_rows(row: int, text: str, firsts: list, lasts: list, positions: list) -> list[np.ndarray]:
+def _unit_rows(length: int, row: int, text: str, firsts: list, lasts: list, positions: list) -> list[np.ndarray]:
     """The blocks of one text's runs: their strings' starts, the hash of the common part and that of the whole."""
     data = np.frombuffer(_bytes(text), np.uint8)
     levels = prefix_hashes(data)[:10]
@@ -126,16 +127,16 @@ def _unit_rows(row: int, text: str, firsts: list, lasts: list, positions: list)
             high.append(min(last, position - block * BLOCK))
             at.append(position - block * BLOCK)
     low, high, at = (np.array(x, np.int64) for x in (low, high, at))
-    common = string_hashes(levels, at, np.full(len(at), LENGTH - BLOCK + 1))
-    whole = mix(string_hashes(levels, low, high - low + LENGTH) + (at - low).astype(np.uint64))
+    common = string_hashes(levels, at, np.full(len(at), length - BLOCK + 1))
+    whole = mix(string_hashes(levels, low, high - low + length) + (at - low).astype(np.uint64))
     return [np.full(len(low), row), low, high, common.astype(np.int64), whole.astype(np.int64)]
 
 
-def _string_rows(row: int, text: str, lows: list, highs: list) -> list[np.ndarray]:
+def _string_rows(length: int, row: int, text: str, lows: list, highs: list) -> list[np.ndarray]:
     """Every string of the given blocks: its start and hash."""
     levels = prefix_hashes(np.frombuffer(_bytes(text), np.uint8))[:10]
     starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(lows, highs)])
-    return [np.full(len(starts), row), starts, string_hashes(levels, starts, np.full(len(starts), LENGTH)).astype(np.int64)]
+    return [np.full(len(starts), row), starts, string_hashes(levels, starts, np.full(len(starts), length)).astype(np.int64)]
 
 
 def _spans(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
@@ -149,14 +150,14 @@ def _spans(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
     return [tuple(span) for span in joined]
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
+def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row``, ``start`` and ``end`` of byte ranges made of repeated strings; ``texts`` has a unique ``row`` and ``text``.
 
     The ranges of a text may overlap.
     """
 
     def runs(row: int, text: str) -> list[np.ndarray]:
-        first, last, position, anchor = anchored_runs(np.frombuffer(_bytes(text), np.uint8))
+        first, last, position, anchor = anchored_runs(np.frombuffer(_bytes(text), np.uint8), length)
         return [np.full(len(first), row), first, last, position, anchor]
 
     found = written(_map(texts, ["row", "text"], runs, "row bigint, first bigint, last bigint, position bigint, anchor bigint"))
@@ -168,7 +169,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         _map(
             texts.join(per_text, "row"),
             ["row", "text", "first", "last", "position"],
-            _unit_rows,
+            partial(_unit_rows, length),
             "row bigint, low bigint, high bigint, common bigint, whole bigint",
         )
     )
@@ -185,30 +186,35 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     )
     strings = written(
         _map(
-            texts.join(per_edge_text, "row"), ["row", "text", "low", "high"], _string_rows, "row bigint, start bigint, string bigint"
+            texts.join(per_edge_text, "row"), ["row", "text", "low", "high"], partial(_string_rows, length), "row bigint, start bigint, string bigint"
         )
     )
     # A string in two distinct blocks occurs twice; blocks that themselves occur twice are repeats already.
     twice = strings.groupBy("string").count().where("count > 1").select("string")
     whole = blocks.join(distinct.where("n > 1").select("common", "whole"), ["common", "whole"], "left_semi").select(
-        "row", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end")
+        "row", F.col("low").alias("start"), (F.col("high") + length).alias("end")
     )
-    single = strings.join(twice, "string", "left_semi").select("row", "start", (F.col("start") + LENGTH).alias("end"))
+    single = strings.join(twice, "string", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
     return whole.union(single)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): what is left of its text, and what was removed.
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """One row per row of ``docs``: ``doc`` with its other columns, and what is left of its ``text``.
 
-    Returns doc_id, row, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
-    runs) and ``kept``, the remaining UTF-8 bytes.  NULL and empty texts, and
-    texts shorter than 400 bytes, stay whole.  Repeated rows are copies of each
-    other, so all of them lose their repeated strings.  A cut can fall inside a
-    character of several bytes.
+    ``kept`` holds the remaining UTF-8 bytes, ``n_removed`` counts the removed
+    ones, ``n_spans`` the maximal runs of them and ``n_bytes`` all.  NULL and empty
+    texts, and texts shorter than ``length`` bytes (at least 64), stay whole.
+    Repeated rows are copies of each other, so all of them lose their repeated
+    strings.  A cut can fall inside a character of several bytes.
     """
-    texts = written(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id()))
-    long_enough = texts.where(F.octet_length("text") >= LENGTH)
-    ranges = repeated_ranges(long_enough).groupBy("row", "start").agg(F.max("end").alias("end"))
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    texts = written(
+        docs.select(others.alias("doc"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
+            "row", F.monotonically_increasing_id()
+        )
+    )
+    long_enough = texts.where(F.octet_length("text") >= length).select("row", "text")
+    ranges = repeated_ranges(long_enough, length).groupBy("row", "start").agg(F.max("end").alias("end"))
     per_text = ranges.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,18 +228,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 removed.append(sum(end - start for start, end in found))
                 spans.append(len(found))
                 kept.append(b"".join([*parts, data[at:]]))
-            columns = [batch["doc_id"], batch["row"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_removed", "n_spans", "kept"])
+            columns = [batch["doc"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "n_removed", "n_spans", "kept"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["doc"].dataType.simpleString()
     return (
         texts.join(per_text, "row", "left")
-        .mapInArrow(cut, f"doc_id {kind}, row bigint, n_removed bigint, n_spans bigint, kept binary")
+        .mapInArrow(cut, f"doc {kind}, n_removed bigint, n_spans bigint, kept binary")
         .withColumn("n_bytes", F.length("kept") + F.col("n_removed"))
     )
 
 
+def without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; a character that a cut splits is dropped."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(texts, pa.string())], ["doc", "text"])
+
+    cut = remove_repeats(docs, length).select("doc", "kept")
+    decoded = cut.mapInArrow(decode, f"doc {cut.schema['doc'].dataType.simpleString()}, text string")
+    return decoded.select(*[F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
+
+
 def document_remains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeated passages leaves of every document, as sizes and a checksum."""
     cut = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
