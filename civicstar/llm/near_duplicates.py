@@ -134,7 +134,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, by_count: bo
 
 def _links(members: DataFrame, texts: DataFrame, threshold: float, by_count: bool) -> DataFrame:
     """Verified links that join all similar members (bucket, id) of the same buckets into classes."""
-    links, classes, centre_rounds = None, None, 0
+    links, classes, centre_rounds, settled = None, None, 0, False
     while True:
         if classes is None:
             apart = members.withColumn("component", F.col("id"))
@@ -149,7 +149,7 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float, by_count: boo
         ).first()
         if not rows:
             return links
-        last = pairs_left <= 4 * rows or centre_rounds == 10
+        last = pairs_left <= 4 * rows or settled
         if last:
             x, y = apart.alias("x"), apart.alias("y")
             pairs = x.join(y, "bucket").where("x.id < y.id AND x.component != y.component").select(
@@ -165,6 +165,8 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float, by_count: boo
         links = found if links is None else links.union(found)
         if last:
             return links
+        # Centres have done their part once they link fewer than one member in a hundred.
+        settled = found.count() < rows / 100
         classes, centre_rounds = written(connected_components(links)), centre_rounds + 1
 
 

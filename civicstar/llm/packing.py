@@ -28,7 +28,7 @@ SEQUENCE_LENGTH = 1024
 END_ID = 2
 PIECES_PER_TASK = 20_000
 #: Distinct chunks of text whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 # How the byte-level vocabulary splits text before merging bytes.
 CHUNKS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once, which bounds a task's memory; a longer text is a batch of its own.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 _IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _POWERS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(4096, dtype=np.uint64)
