@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 # A decimal number as written in a cell: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.  '1,5', '12.3 e' and 'n.a.'
 # are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer total as the map service reports it.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Only ASCII digits: '-', '-5' and '42.0' are not readings.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def is_blank(c: Column) -> Column:

@@ -155,13 +155,14 @@ def coverage_filter(facts: DataFrame, required: DataFrame, min_pct: int = 70) ->
     """
     req = broadcast_if_small(required.select("indicator_code").where(F.col("indicator_code").isNotNull()).distinct())
     n_required = req.agg(F.count(F.lit(1))).scalar()
+    # Places without any required code count zero, so they stay where nothing is asked of them.
     present = (
-        facts.where(F.col("geo_code").isNotNull() & F.col("value").isNotNull())
-        .select("geo_code", "indicator_code")
-        .join(req, "indicator_code")
-        .distinct()
+        facts.where(F.col("geo_code").isNotNull())
+        .groupBy("geo_code", "indicator_code")
+        .agg((F.count("value") > 0).alias("reported"))
+        .join(req.withColumn("wanted", F.lit(True)), "indicator_code", "left")
         .groupBy("geo_code")
-        .agg(F.count(F.lit(1)).alias("present"))
+        .agg(F.count_if(F.col("wanted") & F.col("reported")).alias("present"))
     )
     return (
         present.withColumn("required", n_required)

@@ -14,18 +14,22 @@ def prefix_bridge(fact_codes: DataFrame, dim_codes: DataFrame) -> DataFrame:
     """Pairs (indicator_code, matched_code) where the fact code is LIKE matched_code || '%'.
 
     ``fact_codes`` holds the distinct codes found in the facts and ``dim_codes``
-    the indicator codes to match against (column ``indicator_code``).  Both are
-    small next to the facts, so the non-equi LIKE join runs here, once per
-    distinct code, and the facts later meet the result through an equi-join
-    instead of a nested loop over every fact row.
+    the indicator codes to match against (column ``indicator_code``).  A match
+    begins with the pattern's text up to its first wildcard, so the codes meet
+    in an equi-join on their beginnings, and LIKE decides among those candidates.
     """
+    literal = F.regexp_extract("matched_code", r"^[^_%]*", 0)
     dims = dim_codes.select(F.col("indicator_code").alias("matched_code")).dropna().distinct()
-    dims = broadcast_if_small(dims)
-    return fact_codes.join(
-        dims,
-        F.like(F.col("indicator_code"), like_prefix_pattern(F.col("matched_code"))),
-        "inner",
-    ).select("indicator_code", "matched_code")
+    beginnings = F.transform(
+        F.sequence(F.lit(0), F.length("indicator_code")), lambda n: F.substring(F.col("indicator_code"), F.lit(1), n)
+    )
+    return (
+        fact_codes.where(F.col("indicator_code").isNotNull())
+        .select("indicator_code", F.explode(beginnings).alias("literal"))
+        .join(dims.withColumn("literal", literal), "literal")
+        .where(F.like(F.col("indicator_code"), like_prefix_pattern(F.col("matched_code"))))
+        .select("indicator_code", "matched_code")
+    )
 
 
 def prefix_match(facts: DataFrame, dim_indicator: DataFrame) -> DataFrame:
@@ -143,8 +147,8 @@ def latest_value(facts: DataFrame) -> DataFrame:
     return (
         yearly_means(facts)
         .groupBy("geo_code", "indicator_code")
-        .agg(F.max_by(F.struct("year", "value"), F.col("year")).alias("l"))
-        .select("geo_code", "indicator_code", F.col("l.year").alias("year"), F.col("l.value").alias("value"))
+        .agg(F.max("year").alias("latest"), F.max_by("value", "year").alias("value"))
+        .select("geo_code", "indicator_code", F.col("latest").alias("year"), "value")
     )
 
 

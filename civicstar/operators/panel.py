@@ -132,6 +132,15 @@ def window_pivot(
     return pivot_categories(per_window, ["window", *PLACE_KEYS])
 
 
+def mean_within(c: Column) -> Column:
+    """Mean of a column, kept between its minimum and maximum.
+
+    The mean of equal numbers can round just past them, and filling gaps with it
+    would make a constant column look varied.
+    """
+    return F.greatest(F.min(c), F.least(F.max(c), F.avg(c)))
+
+
 def fill_group_mean(
     wide: DataFrame, cols: list[str] = CATEGORY_NAMES, group: list[str] = ["country_code"]
 ) -> DataFrame:
@@ -142,7 +151,7 @@ def fill_group_mean(
     group key.  There is one row per group, so adaptive execution turns the
     join into a broadcast once it sees that size; observed cells never change.
     """
-    means = wide.groupBy(*group).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
+    means = wide.groupBy(*group).agg(*[mean_within(F.col(c)).alias(f"_m_{c}") for c in cols])
     joined = wide.join(means, group, "left")
     return joined.select(
         *[
@@ -179,7 +188,7 @@ def _replace(wide: DataFrame, exprs: dict[str, Column]) -> list[Column]:
 
 def fill_global_mean(wide: DataFrame, cols: list[str] = CATEGORY_NAMES) -> DataFrame:
     """Fill remaining NULL cells with the column mean over all rows (filled cells count)."""
-    joined = with_stats(wide, cols, {"avg": F.avg})
+    joined = with_stats(wide, cols, {"avg": mean_within})
     return joined.select(
         *_replace(wide, {c: F.coalesce(F.col(c), F.col(f"_avg_{c}")) for c in cols})
     )
@@ -275,15 +284,14 @@ def scores_from_filled(
 ) -> DataFrame:
     """Global fill, min-max scaling and both scores in one pass over the per-place table.
 
-    One aggregate gives each column's mean, minimum and maximum.  The mean lies
-    between the minimum and maximum, so filling with it cannot move them; the
-    bounds are still widened by the mean to stay exact under rounding.  With
+    One aggregate gives each column's mean, minimum and maximum.  The mean is kept
+    between the minimum and maximum, so filling with it cannot move them.  With
     ``group`` (e.g. a year window) the statistics are taken per group: one row
     per group, joined back on it, and the group columns lead the output.
     ``with_components`` keeps each category's filled, scaled value before the scores.
     """
     cols = CATEGORY_NAMES
-    stats = {"avg": F.avg, "min": F.min, "max": F.max}
+    stats = {"avg": mean_within, "min": F.min, "max": F.max}
     if group:
         per_group = country_filled.groupBy(*group).agg(
             *[fn(F.col(c)).alias(f"_{name}_{c}") for c in cols for name, fn in stats.items()]
@@ -293,11 +301,8 @@ def scores_from_filled(
         joined = with_stats(country_filled, cols, stats)
     scaled = {}
     for c in cols:
-        avg = F.col(f"_avg_{c}")
-        x = F.coalesce(F.col(c), avg)
-        lo = F.least(F.col(f"_min_{c}"), avg)
-        hi = F.greatest(F.col(f"_max_{c}"), avg)
-        scaled[c] = scaled_minmax(x, lo, hi)
+        x = F.coalesce(F.col(c), F.col(f"_avg_{c}"))
+        scaled[c] = scaled_minmax(x, F.col(f"_min_{c}"), F.col(f"_max_{c}"))
     gate = F.col("_avg_Internet").isNotNull() & F.col("_avg_E_Gov").isNotNull()
     components = [scaled[c].alias(c) for c in cols] if with_components else []
     return joined.select(

@@ -1,8 +1,8 @@
 """Broadcast only what is proven small.
 
 A side is broadcast when a bounded pass shows it has at most ``max_rows`` rows
-and at most ``max_bytes`` of data (string lengths plus eight bytes per other
-field); otherwise the join is left to a shuffle, where adaptive execution can
+and at most ``max_bytes`` of data (string lengths, the written-out length of
+arrays, maps and structs, and eight bytes per other field); otherwise the join is left to a shuffle, where adaptive execution can
 still convert it at run time or split skewed partitions.
 """
 
@@ -19,11 +19,13 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _field_bytes(df: DataFrame) -> F.Column:
-    """Data size of one row: string and binary lengths, eight bytes for any other field."""
+    """Data size of one row: lengths of strings, binaries and written-out nested fields, eight bytes for any other."""
     size = F.lit(0).cast("long")
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size = size + F.coalesce(F.length(F.col(field.name)), F.lit(0))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = size + F.length(F.to_json(F.struct(F.col(field.name))))
         else:
             size = size + F.lit(8)
     return size
@@ -49,7 +51,10 @@ def broadcast_if_small(
     """``broadcast(df)`` when its size is proven below the limits, else ``df``.
 
     The side is cached first so that the size check and the join read the same
-    rows without computing them twice.
+    rows without computing them twice; a side that is too large is released.
     """
-    df = df.cache()
-    return F.broadcast(df) if fits(df, max_rows, max_bytes) else df
+    cached = df.cache()
+    if fits(cached, max_rows, max_bytes):
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

@@ -1,17 +1,18 @@
 """Stored web responses into the star: air quality and map counts, plus warehouse upkeep.
 
-Jobs that change a star work on a copy of the given one in a new run folder
-of the warehouse: the given tables stay as they are, and the job's writes
-(appended facts, inserted dimension rows) happen in the copy.
+Jobs that add to a star write only their new rows, into a folder of their own,
+and read the given star and those rows together.  With the same ``target``, a
+later run adds to what earlier ones wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicstar.operators import audit
 from civicstar.plans import ingest, scoring
-from civicstar.session import new_run_folder
+from civicstar.session import new_run_folder, written
 from civicstar.sources import responses
 from civicstar.star import read_star, read_table
 from civicstar.warehouse import StarStore
@@ -21,11 +22,9 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
-def working_copy(spark: SparkSession, data_dir: str, job: str) -> StarStore:
-    """A copy of the star in ``data_dir``, in a new run folder, for a job to change."""
-    store = StarStore(spark, new_run_folder(spark, job))
-    store.copy_from(read_star(spark, data_dir))
-    return store
+def additions(spark: SparkSession, data_dir: str, job: str, target: str | None = None) -> StarStore:
+    """The star in ``data_dir`` with room for new rows in ``target``, by default a new run folder."""
+    return StarStore(spark, target or new_run_folder(spark, job), base=read_star(spark, data_dir))
 
 
 def aqi_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +67,11 @@ def add_air_quality(store: StarStore, api_responses: DataFrame, year: int = 2025
     return facts
 
 
-def enrich_air_quality(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Air-quality facts appended to (a copy of) the stored star; returns those facts."""
-    store = working_copy(spark, data_dir, "enrich_air_quality")
+def enrich_air_quality(
+    spark: SparkSession, data_dir: str, year: int = 2025, target: str | None = None
+) -> DataFrame:
+    """Air-quality facts appended beside the stored star; returns those facts."""
+    store = additions(spark, data_dir, "enrich_air_quality", target)
     return add_air_quality(store, _responses(spark, data_dir), year)
 
 
@@ -98,54 +99,54 @@ def add_amenities(store: StarStore, map_elements: DataFrame, year: int = 2025) -
     return facts
 
 
-def enrich_amenities(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Park and coworking facts appended to (a copy of) the stored star; returns those facts."""
-    store = working_copy(spark, data_dir, "enrich_amenities")
+def enrich_amenities(
+    spark: SparkSession, data_dir: str, year: int = 2025, target: str | None = None
+) -> DataFrame:
+    """Park and coworking facts appended beside the stored star; returns those facts."""
+    store = additions(spark, data_dir, "enrich_amenities", target)
     return add_amenities(store, read_table(spark, data_dir, "map_elements"), year)
 
 
 def dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored places plus incoming places whose code is absent, written as a new dim_geo."""
-    stored = read_star(spark, data_dir).dim_geo
+    """Stored places plus incoming places whose code is absent; only the latter are written."""
     incoming = ingest.build_dim_geo(spark, data_dir)
-    store = StarStore(spark, new_run_folder(spark, "dim_merge"))
-    store.overwrite("dim_geo", stored)
+    store = additions(spark, data_dir, "dim_merge")
     store.merge_dimension("dim_geo", incoming)
     return store.read("dim_geo")
 
 
 def star_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create any missing star table of ``data_dir``; existing tables stay untouched."""
-    return StarStore(spark, data_dir, suffix=".parquet").ensure()
+    return StarStore(spark, data_dir).ensure()
 
 
-def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exports appended to (a copy of) the stored star; returns all facts afterwards."""
-    store = working_copy(spark, data_dir, "star_incremental_load")
+def star_incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Exports appended beside the stored star, which is not rewritten; returns all facts afterwards."""
+    store = additions(spark, data_dir, "star_incremental_load", target)
     ingest.load_exports_into(store, read_table(spark, data_dir, "sdmx_rows"))
     return store.read("fact_measurements")
 
 
-def export_scores(scores: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write the ranking as CSV with a header (overwriting) and return it as written.
+def export_scores(scores: DataFrame, path: str) -> DataFrame:
+    """Write a sorted ranking as CSV and return the rows as written, in the same order.
 
-    The rows keep their rank order: a sorted DataFrame is range-partitioned, so
-    part files follow one another in order.  ``single_file=True`` funnels the
-    rows through one task to get exactly one file; use it only for rankings
-    known to be small.
+    The first part file begins with the only header line and the parts follow the
+    ranking, so joined in name order they are one valid CSV.  Quotes inside a
+    field are doubled.
     """
-    out = scores.coalesce(1) if single_file else scores
-    # Names keep their outer spaces: the CSV writer and reader trim by default.
-    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").options(**keep).csv(path)
-    return scores.sparkSession.read.option("header", True).options(**keep).schema(scores.schema).csv(path)
+    at = "_at"
+    kept = written(scores.withColumn(at, F.monotonically_increasing_id()))
+    ordered = kept.orderBy(at).drop(at)
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = [F.col(c).cast("string") for c in scores.columns]
+    header = scores.sparkSession.createDataFrame([tuple(scores.columns)], ordered.select(*fields).schema).coalesce(1)
+    header.union(ordered.select(*fields)).write.mode("overwrite").options(**options).csv(path)
+    return ordered
 
 
 def scores_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ranking written as CSV under a new run folder; returns the rows."""
-    scores = scoring.score_places(spark, data_dir)
-    export_scores(scores, new_run_folder(spark, "scores_export") + "/qol_scores")
-    return scores
+    return export_scores(scoring.score_places(spark, data_dir), new_run_folder(spark, "scores_export") + "/qol_scores")
 
 
 def run_pipeline(
@@ -168,11 +169,11 @@ def run_pipeline(
         try:
             add_air_quality(store, _responses(spark, data_dir), year)
         except Exception as exc:
-            problems.append(("enrichment_failed", str(exc)[:500]))
+            problems.append(("enrichment_failed", str(exc)))
     try:
         export_scores(scoring.score_table(store.read_star()), store.root + "/qol_scores")
     except Exception as exc:
-        problems.append(("scoring_failed", str(exc)[:500]))
+        problems.append(("scoring_failed", str(exc)))
     report = audit.validation_report(store.read_star())
     if problems:
         report = report.unionByName(

@@ -284,15 +284,15 @@ def load_years_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_years_into(fresh_store(spark, "load_years_wide"), read_table(spark, data_dir, "series_years"))
 
 
-def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all exports and sheets into a new star; returns its facts as stored."""
-    store = StarStore(spark, new_run_folder(spark, "load_star"))
+def load_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load all exports and sheets into a star in ``target``, by default a new folder; returns its facts as stored."""
+    store = StarStore(spark, target or new_run_folder(spark, "load_star"))
     return load_star_into(store, _sdmx(spark, data_dir), _sheets(spark, data_dir)).fact_measurements
 
 
-def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace all four star tables with a fresh load; returns each table's row count."""
-    store = StarStore(spark, new_run_folder(spark, "star_refresh"))
+    store = StarStore(spark, target or new_run_folder(spark, "star_refresh"))
     star = load_star_into(store, _sdmx(spark, data_dir), _sheets(spark, data_dir))
     parts = [
         star.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")

@@ -9,12 +9,12 @@ weighted into two scores, sorted by quality of life.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.operators import panel
 from civicstar.operators.ranking import positions
+from civicstar.session import written
 from civicstar.star import Star, read_star
 
 SCORE_COLUMNS = ["geo_name", "Smart_Score", "QoL_Score"]
@@ -27,7 +27,7 @@ def rank_places(star: Star, since: int = 2018, match: str = "prefix") -> DataFra
     """
     # The pivot (one row per place) feeds the country fill, the overall means
     # and the scaling; kept once, it saves a fact scan per use.
-    wide = panel.category_pivot(star, since, match).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = written(panel.category_pivot(star, since, match))
     filled = panel.fill_group_mean(wide)
     return panel.rank_scores(panel.scores_from_filled(filled))
 
@@ -40,7 +40,7 @@ def window_ranks(
     Each window is scored exactly as the full ranking is (country fill, overall
     fill and scaling within the window); positions follow the ranking's order.
     """
-    wide = panel.window_pivot(star, windows, match).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = written(panel.window_pivot(star, windows, match))
     filled = panel.fill_group_mean(wide, group=["window", "country_code"])
     scores = panel.scores_from_filled(filled, group=["window"])
     return positions(
@@ -97,6 +97,11 @@ def score_table(star: Star, since: int = 2018, match: str = "prefix") -> DataFra
 # Jobs over a folder of star tables -------------------------------------------------
 
 
+def _stored_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category table, one row per place, written once so that each later step reads it instead of the facts."""
+    return written(panel.category_pivot(read_star(spark, data_dir)))
+
+
 def score_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank places by smart-economy and quality-of-life scores (prefix code matching)."""
     return score_table(read_star(spark, data_dir))
@@ -114,7 +119,7 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's filled, scaled category values beside both scores: what drives its rank."""
-    wide = panel.category_pivot(read_star(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = _stored_pivot(spark, data_dir)
     return panel.scores_from_filled(panel.fill_group_mean(wide), with_components=True)
 
 
@@ -130,13 +135,13 @@ def category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_country_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category table with gaps filled by the mean of the same country's places."""
-    return panel.fill_group_mean(panel.category_pivot(read_star(spark, data_dir)))
+    return panel.fill_group_mean(_stored_pivot(spark, data_dir))
 
 
 def fill_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-filled table with remaining gaps filled by the overall column mean."""
     return panel.fill_global_mean(
-        panel.fill_group_mean(panel.category_pivot(read_star(spark, data_dir)))
+        panel.fill_group_mean(_stored_pivot(spark, data_dir))
     )
 
 
@@ -147,12 +152,12 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category table standardised per column (population deviation), gaps kept."""
-    return panel.zscore_scale(panel.category_pivot(read_star(spark, data_dir)))
+    return panel.zscore_scale(_stored_pivot(spark, data_dir))
 
 
 def clip_outliers(spark: SparkSession, data_dir: str, z: float = 3.0) -> DataFrame:
     """Category table with cells clamped to mean ± z deviations of their column."""
-    return panel.clip_outliers(panel.category_pivot(read_star(spark, data_dir)), z=z)
+    return panel.clip_outliers(_stored_pivot(spark, data_dir), z=z)
 
 
 def invert_metrics(
@@ -188,5 +193,5 @@ def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_country_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel gaps filled with the mean of the same country in the same year."""
     return panel.fill_group_mean(
-        panel.country_year_panel(read_star(spark, data_dir)), group=["country_code", "year"]
+        written(panel.country_year_panel(read_star(spark, data_dir))), group=["country_code", "year"]
     )

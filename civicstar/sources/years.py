@@ -20,8 +20,8 @@ def year_columns(df: DataFrame) -> list[str]:
 
 
 def with_row_order(df: DataFrame) -> DataFrame:
-    """Attach the scan order (increasing within and across input splits)."""
-    return df.withColumn("row_order", F.monotonically_increasing_id())
+    """Attach each row's place in its file, as the scan itself may read files in any order."""
+    return df.withColumn("row_order", F.struct("_metadata.file_path", "_metadata.row_index"))
 
 
 def unpivot_years(extract: DataFrame) -> DataFrame:

@@ -19,19 +19,33 @@ from civicstar.sources import exports, responses
 from civicstar.star import FACT_SCHEMA, conform, read_star, table_path
 
 
-def landing_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
-    """Parquet files matching ``file_glob`` in ``folder``, read as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
+def landing_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet table read as a stream; ``path`` is one file or a folder of part files.
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    All files that wait go into one batch unless ``max_files`` limits it.
+    """
+    table = spark.read.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    stream = spark.readStream.schema(table.schema)
+    if max_files:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    if all(file.rsplit("/", 1)[1] == name for file in table.inputFiles()):
+        # A stream reads folders: a single file is picked from its own by name.
+        return stream.option("pathGlobFilter", name).parquet(folder)
+    return stream.parquet(path)
+
+
+def _run(spark: SparkSession, query_writer, checkpoint: str) -> None:
+    """Process what has landed; state is kept on disk by RocksDB, as it grows with all lines ever seen."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def stream_exports(lines: DataFrame, target: str, checkpoint: str) -> None:
@@ -45,10 +59,12 @@ def stream_exports(lines: DataFrame, target: str, checkpoint: str) -> None:
     unique = exports_only.dropDuplicates(["file_path", "row_no"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         facts = exports.export_facts(exports.observations(batch))
         conform(facts, FACT_SCHEMA).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        batch.unpersist()
 
-    _run(unique.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+    _run(lines.sparkSession, unique.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
 
 
 def stream_latest_aqi(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -70,7 +86,7 @@ def stream_latest_aqi(stream: DataFrame, target: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    _run(stream.sparkSession, latest.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
@@ -78,20 +94,27 @@ def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(target)
 
 
-def sdmx_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed export lines as a stream into facts; returns all facts written."""
-    run = new_run_folder(spark, "sdmx_stream_load")
-    schema = spark.read.parquet(table_path(data_dir, "sdmx_rows")).schema
-    stream = landing_stream(spark, data_dir, "sdmx_rows.parquet", schema)
+def sdmx_stream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load landed export lines as a stream into facts; returns all facts written.
+
+    Facts and progress are kept in ``target``, by default a new folder; a later
+    call with the same one loads only what has landed since.
+    """
+    run = target or new_run_folder(spark, "sdmx_stream_load")
+    stream = landing_stream(spark, table_path(data_dir, "sdmx_rows"))
     stream_exports(stream, f"{run}/fact_measurements", f"{run}/_checkpoint")
     return conform(read_batches(spark, f"{run}/fact_measurements", FACT_SCHEMA), FACT_SCHEMA)
 
 
-def aqi_stream_ingest(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Air-quality facts kept current from a stream of stored responses; returns the current facts."""
-    run = new_run_folder(spark, "aqi_stream_ingest")
-    schema = spark.read.parquet(table_path(data_dir, "api_responses")).schema
-    stream = landing_stream(spark, data_dir, "api_responses.parquet", schema)
+def aqi_stream_ingest(
+    spark: SparkSession, data_dir: str, year: int = 2025, target: str | None = None
+) -> DataFrame:
+    """Air-quality facts kept current from a stream of stored responses; returns the current facts.
+
+    Readings and progress are kept in ``target``, by default a new folder.
+    """
+    run = target or new_run_folder(spark, "aqi_stream_ingest")
+    stream = landing_stream(spark, table_path(data_dir, "api_responses"))
     stream_latest_aqi(stream, f"{run}/latest", f"{run}/_checkpoint")
     landed = spark.read.parquet(f"{run}/latest").withColumn("service", F.lit("aqi"))
     latest = responses.latest_per_key(landed.select("query_name", "response_id", "fetched_at", "body", "service"), ["query_name"])

@@ -30,12 +30,15 @@ SCHEMAS = {**STAR_SCHEMAS, "rejects": REJECT_SCHEMA}
 class StarStore:
     """Star tables at ``<root>/<table><suffix>``.
 
-    ``suffix=".parquet"`` reads a folder of ``<table>.parquet`` files such as an
-    exported snapshot; the default keeps one folder per table.
+    The default suffix is the one ``read_star`` expects, so a stored star can be
+    scored from its folder.  With ``base``, another star's rows come before the
+    stored ones in every table; they are read where they are, and only new rows
+    are written here.
     """
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet", base: Star | None = None):
         self.spark = spark
+        self.base = base
         self.root = root.rstrip("/")
         self.suffix = suffix
 
@@ -46,20 +49,30 @@ class StarStore:
         try:
             self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).limit(0).collect()
             return True
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def read(self, name: str) -> DataFrame:
-        return conform(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)), SCHEMAS[name])
+        """All rows of a table: those of the base, then those stored here."""
+        based = self.base is not None and name in STAR_TABLES
+        if based and not self.exists(name):
+            return self.base.table(name)
+        stored = conform(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)), SCHEMAS[name])
+        return self.base.table(name).unionByName(stored) if based else stored
 
     def read_star(self) -> Star:
         return Star(**{name: self.read(name) for name in STAR_TABLES})
 
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
-        writer = conform(df, SCHEMAS[name]).write.mode(mode)
+        rows = conform(df, SCHEMAS[name])
         if name == "fact_measurements":
-            # year partitions let 'since' filters skip whole folders
-            writer = writer.partitionBy("year")
+            # Year partitions let 'since' filters skip whole folders.  Rows are dealt by
+            # year first, large years in several parts, so files follow the data's size.
+            writer = rows.hint("rebalance", "year").write.mode(mode).partitionBy("year")
+        else:
+            writer = rows.write.mode(mode)
         writer.parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -74,7 +87,7 @@ class StarStore:
         for name in STAR_TABLES:
             created = not self.exists(name)
             if created:
-                self.overwrite(name, empty(self.spark, SCHEMAS[name]))
+                self._write(name, empty(self.spark, SCHEMAS[name]), "ignore")
             report.append((name, created))
         parts = [
             self.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -101,14 +114,10 @@ class StarStore:
         rows to add are computed against the stored keys and appended as new
         files; stored rows are never rewritten, and a rerun adds nothing.
         """
-        if not self.exists(name):
-            self.overwrite(name, empty(self.spark, SCHEMAS[name]))
+        if self.base is None and not self.exists(name):
+            self._write(name, empty(self.spark, SCHEMAS[name]), "ignore")
         new_rows = dim_merge(self.read(name), conform(incoming, SCHEMAS[name]), DIM_KEYS[name])
         self.append(name, new_rows)
 
     def append_facts(self, facts: DataFrame) -> None:
         self.append("fact_measurements", facts)
-
-    def copy_from(self, star: Star) -> None:
-        """Store a snapshot of ``star`` (for example one read from another folder)."""
-        self.replace(star)

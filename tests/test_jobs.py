@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 import duckdb
 from pyspark.sql import functions as F
 
@@ -107,11 +110,54 @@ def test_workbook_catalog_holds_at_most_five_rows_per_sheet(spark, odd):
 
 def test_scores_export_writes_the_ranking(spark, odd, tmp_path):
     scores = scoring.score_places(spark, odd)
-    path = str(tmp_path / "scores")
-    back = enrichment.export_scores(scores, path)
+    back = enrichment.export_scores(scores, str(tmp_path / "scores"))
     assert_same_rows(back, scores.toPandas(), ordered=True)
-    header = open(next(p for p in (tmp_path / "scores").iterdir() if p.name.endswith(".csv"))).readline()
-    assert header.strip() == "geo_name,Smart_Score,QoL_Score"
+
+
+def test_exported_parts_join_into_one_csv(spark, tmp_path):
+    names = ['Old "Town"', "Bay, North", " spaced ", None, *[f"place {i:03d}" for i in range(40)]]
+    rows = spark.createDataFrame([(n, float(-i)) for i, n in enumerate(names)], "geo_name STRING, QoL_Score DOUBLE")
+    ranked = rows.repartitionByRange(4, F.desc("QoL_Score")).sortWithinPartitions(F.desc("QoL_Score"))
+    enrichment.export_scores(ranked, str(tmp_path / "scores"))
+    parts = sorted(p for p in (tmp_path / "scores").iterdir() if p.name.endswith(".csv"))
+    assert len(parts) > 1
+    lines = list(csv.reader(io.StringIO("".join(p.read_text() for p in parts))))
+    assert lines[0] == ["geo_name", "QoL_Score"]
+    assert [line[0] for line in lines[1:]] == [n or "" for n in names]
+
+
+def test_a_loaded_star_can_be_scored_and_refreshed(spark, odd, tmp_path):
+    target = str(tmp_path / "star")
+    facts = ingest.load_star(spark, odd, target).count()
+    assert read_table(spark, target, "fact_measurements").count() == facts
+    assert scoring.score_places(spark, target).count() > 0
+    ingest.star_refresh(spark, odd, target).collect()
+    assert read_table(spark, target, "fact_measurements").count() == facts
+
+
+def test_incremental_load_writes_only_new_rows_and_appends_again(spark, odd, tmp_path):
+    target = str(tmp_path / "added")
+    stored = read_table(spark, odd, "fact_measurements").count()
+    new = ingest.load_sdmx_files(spark, odd).count()
+    assert enrichment.star_incremental_load(spark, odd, target).count() == stored + new
+    assert read_table(spark, target, "fact_measurements").count() == new
+    assert enrichment.star_incremental_load(spark, odd, target).count() == stored + 2 * new
+
+
+def test_stream_reads_a_folder_of_parts_and_goes_on_where_it_stopped(spark, odd, tmp_path):
+    folder, target = tmp_path / "data", str(tmp_path / "facts")
+    lines = read_table(spark, odd, "sdmx_rows")
+    lines.repartition(3).write.parquet(str(folder / "sdmx_rows.parquet"))
+    expected = ingest.load_sdmx_files(spark, odd).count()
+    assert streaming.sdmx_stream_load(spark, str(folder), target).count() == expected
+    lines.limit(50).write.mode("append").parquet(str(folder / "sdmx_rows.parquet"))
+    assert streaming.sdmx_stream_load(spark, str(folder), target).count() == expected
+
+
+def test_amenities_are_returned_as_appended(spark, odd, tmp_path):
+    target = str(tmp_path / "added")
+    facts = enrichment.enrich_amenities(spark, odd, target=target)
+    assert facts.count() == read_table(spark, target, "fact_measurements").count() > 0
 
 
 def test_full_run_reports_every_table(spark, odd):
