@@ -70,8 +70,8 @@ def fit(stats_table: DataFrame, rounds: int = 100) -> VoteModel:
 
     The first guess is the strict one, that any vote to reject means a bad text;
     each round then re-estimates the accuracies from the texts' probabilities and
-    the probabilities from the accuracies.  Beta priors (a rule is right eight
-    times in ten, nine texts in ten are good) keep rules that never vote, and
+    the probabilities from the accuracies.  Beta priors (a rule errs on one
+    good text in 50 and on every other bad one, nine texts in ten are good) keep rules that never vote, and
     empty tables, at their prior values.
     """
     named = votes(F.col("stats"))
@@ -98,10 +98,10 @@ def _accuracies(ballots: list, good: list[float], rules: list[str]) -> VoteModel
     for r in rules:
         cast = [(n, ballot[r], p) for (n, ballot), p in zip(ballots, good) if ballot[r] is not None]
         right_on_good[r] = _bounded(
-            (8 + sum(n * p * vote for n, vote, p in cast)) / (10 + sum(n * p for n, _, p in cast))
+            (9.8 + sum(n * p * vote for n, vote, p in cast)) / (10 + sum(n * p for n, _, p in cast))
         )
         right_on_bad[r] = _bounded(
-            (8 + sum(n * (1 - p) * (1 - vote) for n, vote, p in cast))
+            (5 + sum(n * (1 - p) * (1 - vote) for n, vote, p in cast))
             / (10 + sum(n * (1 - p) for n, _, p in cast))
         )
     total = sum(n for n, _ in ballots)
