@@ -1,26 +1,26 @@
 """Remove passages that occur more than once in a corpus, byte for byte.
 
 A byte goes when some string of ``LENGTH`` bytes that covers it also starts
-elsewhere, in the same document or another one.  Comparing the strings at all
-positions would shuffle many times the corpus, so positions are narrowed down
-in exact steps, each of which keeps every string that has an equal:
-
-1. Every string is assigned to its anchor, the 32 bytes in it with the smallest
-   hash.  Equal strings have equal anchors, and neighbouring strings mostly
-   share theirs, so one short row stands for some 190 positions.  Positions
-   whose anchor occurs once in the corpus are done.
-2. The positions of an anchor are cut into blocks of 32, counted from the
-   anchor.  What all strings of a block have in common is hashed, and so is all
-   they cover.  A block whose common part is unique holds no repeat; one that
-   occurs twice as a whole consists of repeats.
-3. Blocks between the two, at the edges of repeated passages, are compared
-   string by string.
+elsewhere, in the same document or another one.  Sorting the suffixes at all
+positions would shuffle many times the corpus, so the difference-cover method
+sorts out a sample of them first:
+
+1. Positions are sampled by a difference cover: whatever two positions are
+   compared, a shift of less than one period takes both to sampled ones.  Some 8%
+   of all positions are enough.
+2. Sampled suffixes get names that are equal when they begin alike: triples of
+   bytes are named, then triples of those names, and so on.  Names are
+   hashes, so that texts are named apart from each other, and repeats only need
+   equal names next to each other, not the order among different ones.
+3. Equal strings share a sampled name.  So only the starts before a sample whose
+   name repeats are merged in: all at once where everything around the sample
+   repeats, else, at the edges of repeated passages, string by string.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,55 +31,47 @@ from civicstar.llm.shingling import mix
 from civicstar.session import share_package, written
 
 LENGTH = 400
-ANCHOR = 32
-BLOCK = 32
-
-_A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def prefix_hashes(data: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the 1, 2, 4, ... bytes from every position, as far as they fit into ``data``."""
-    levels = [mix(data.astype(np.uint64) + np.uint64(1))]
-    while 2 * 2 ** (len(levels) - 1) <= len(data):
-        half = 2 ** (len(levels) - 1)
-        last = levels[-1]
-        levels.append(_join(last[:-half], last[half:]))
-    return levels
-
-
-def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    x = left * _A + right * _B
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD1342543DE82EF95)
-
-
-def string_hashes(levels: list[np.ndarray], starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash of the string at each start, from two overlapping prefixes of a power of two."""
-    level = np.frexp(lengths.astype(float))[1] - 1
-    found = np.zeros(len(starts), np.uint64)
-    for k in np.unique(level):
-        at = level == k
-        first, size = starts[at], lengths[at]
-        found[at] = _join(levels[k][first], levels[k][first + size - 2**k]) + size.astype(np.uint64)
-    return mix(found)
-
-
-def anchored_runs(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start, anchor position and anchor hash of each run of strings with one anchor."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    anchors = prefix_hashes(data)[5][: len(data) - ANCHOR + 1]
-    # The hash's upper half decides, the position breaks ties to the left.
-    smallest = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
-    width, covered = length - ANCHOR + 1, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        smallest = np.minimum(smallest[:-step], smallest[step:])
-        covered += step
-    position = (smallest[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.append(True, position[1:] != position[:-1]))
-    last = np.append(first[1:], n) - 1
-    return first, last, position[first], anchors[position[first]].astype(np.int64)
+
+_A, _B, _C = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0xD1342543DE82EF95)
+
+
+def difference_cover(longest: int) -> tuple[int, np.ndarray]:
+    """A period of at most ``longest`` (7 or more), and the residues whose differences are all numbers below it.
+
+    For a prime q, the powers of a field's generator that lie in one plane are
+    q + 1 residues with every difference modulo q * q + q + 1 exactly once.
+    """
+    q = max(q for q in (2, 3, 5, 7, 11, 13, 17, 19) if q * q + q + 1 <= longest)
+    period = q * q + q + 1
+    for a, b, c in product(range(q), range(q), range(1, q)):
+        power, residues = (1, 0, 0), []
+        for i in range(period):
+            if power[2] == 0:
+                residues.append(i)
+            power = (c * power[2] % q, (power[0] + b * power[2]) % q, (power[1] + a * power[2]) % q)
+        if len(residues) == q + 1 and len({(i - j) % period for i in residues for j in residues}) == period:
+            return period, np.array(residues)
+    raise AssertionError("every prime has such a set")
+
+
+def _triple(x: np.ndarray, y: np.ndarray, z: np.ndarray) -> np.ndarray:
+    found = x * _A + y * _B + z * _C
+    return (found ^ (found >> np.uint64(32))) * _A
+
+
+def names_of_triples(data: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+    """Names of the strings at every position, and their size: the largest power of three up to ``length``."""
+    names, size = mix(data.astype(np.uint64) + np.uint64(1)), 1
+    while 3 * size <= length:
+        names = _triple(names[: -2 * size], names[size:-size], names[2 * size :])
+        size *= 3
+    return names, size
+
+
+def string_names(names: np.ndarray, size: int, starts: np.ndarray, length: int) -> np.ndarray:
+    """Names of the strings of ``length`` bytes at ``starts``, from three overlapping ones of ``size`` bytes."""
+    found = _triple(names[starts], names[starts + (length - size) // 2], names[starts + length - size])
+    return found ^ (found >> np.uint64(29))
 
 
 def _bytes(text: str | None) -> bytes:
@@ -88,7 +80,8 @@ def _bytes(text: str | None) -> bytes:
 
 def _rows(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
     for i in range(batch.num_rows):
-        yield tuple(batch[name][i].as_py() for name in names)
+        values = [batch[name][i] for name in names]
+        yield tuple(v.values.to_numpy() if isinstance(v, pa.ListScalar) and v.is_valid else v.as_py() for v in values)
 
 
 def _map(rows: DataFrame, names: list[str], each, schema: str) -> DataFrame:
@@ -116,86 +109,68 @@ def _batch(parts: list, schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
 
 
-def _unit_rows(length: int, row: int, text: str, firsts: list, lasts: list, positions: list) -> list[np.ndarray]:
-    """The blocks of one text's runs: their strings' starts, the hash of the common part and that of the whole."""
-    data = np.frombuffer(_bytes(text), np.uint8)
-    levels = prefix_hashes(data)[:10]
-    low, high, at = [], [], []
-    for first, last, position in zip(firsts, lasts, positions):
-        for block in range((position - last) // BLOCK, (position - first) // BLOCK + 1):
-            low.append(max(first, position - block * BLOCK - BLOCK + 1))
-            high.append(min(last, position - block * BLOCK))
-            at.append(position - block * BLOCK)
-    low, high, at = (np.array(x, np.int64) for x in (low, high, at))
-    common = string_hashes(levels, at, np.full(len(at), length - BLOCK + 1))
-    whole = mix(string_hashes(levels, low, high - low + length) + (at - low).astype(np.uint64))
-    return [np.full(len(low), row), low, high, common.astype(np.int64), whole.astype(np.int64)]
-
-
-def _string_rows(length: int, row: int, text: str, lows: list, highs: list) -> list[np.ndarray]:
-    """Every string of the given blocks: its start and hash."""
-    levels = prefix_hashes(np.frombuffer(_bytes(text), np.uint8))[:10]
-    starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(lows, highs)])
-    return [np.full(len(starts), row), starts, string_hashes(levels, starts, np.full(len(starts), length)).astype(np.int64)]
-
-
-def _spans(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
+def _spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Overlapping or touching ranges joined."""
-    joined: list[list[int]] = []
-    for start, end in sorted(zip(starts, ends)):
-        if joined and start <= joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], end)
-        else:
-            joined.append([start, end])
-    return [tuple(span) for span in joined]
+    if not len(starts):
+        return []
+    order = np.argsort(starts, kind="stable")
+    starts, reached = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(starts[1:] > reached[:-1]) + 1
+    return list(zip(starts[np.append(0, new)].tolist(), reached[np.append(new, len(starts)) - 1].tolist()))
 
 
 def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row``, ``start`` and ``end`` of byte ranges made of repeated strings; ``texts`` has a unique ``row`` and ``text``.
 
-    The ranges of a text may overlap.
+    No text is shorter than ``length`` bytes.  The ranges of a text may overlap.
     """
-
-    def runs(row: int, text: str) -> list[np.ndarray]:
-        first, last, position, anchor = anchored_runs(np.frombuffer(_bytes(text), np.uint8), length)
-        return [np.full(len(first), row), first, last, position, anchor]
-
-    found = written(_map(texts, ["row", "text"], runs, "row bigint, first bigint, last bigint, position bigint, anchor bigint"))
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    per_text = found.join(repeated, "anchor").groupBy("row").agg(
-        *[F.sort_array(F.collect_list(F.struct("first", "last", "position")))[name].alias(name) for name in ("first", "last", "position")]
+    period, residues = difference_cover(length * 3 // 5)
+    depth = length - period + 1
+
+    def samples(row: int, text: str) -> list[np.ndarray]:
+        """The sampled positions of a text and the names of their first ``depth`` bytes."""
+        data = np.frombuffer(_bytes(text), np.uint8)
+        at = (np.arange(0, len(data), period)[:, None] + residues).ravel()
+        at = at[at <= len(data) - depth]
+        return [np.full(len(at), row), at, string_names(*names_of_triples(data, depth), at, depth).astype(np.int64)]
+
+    def surroundings(row: int, text: str, at: np.ndarray) -> list[np.ndarray]:
+        """For each sample the starts of all strings that meet there, its name, and a name for all they cover."""
+        data = np.frombuffer(_bytes(text), np.uint8)
+        low, high = np.maximum(at - period + 1, 0), np.minimum(at, len(data) - length)
+        names = names_of_triples(data, length)
+        place = ((at - low) * 2 * period + (at - high)).astype(np.uint64)
+        whole = mix(_triple(string_names(*names, low, length), string_names(*names, high, length), place))
+        name = string_names(*names_of_triples(data, depth), at, depth)
+        return [np.full(len(at), row), low, high, name.astype(np.int64), whole.astype(np.int64)]
+
+    def strings(row: int, text: str, low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
+        """Each start within the given ranges once, and its string's name."""
+        data = np.frombuffer(_bytes(text), np.uint8)
+        change = np.bincount(low, minlength=len(data) + 1) - np.bincount(high + 1, minlength=len(data) + 1)
+        starts = np.flatnonzero(np.cumsum(change) > 0)
+        return [np.full(len(starts), row), starts, string_names(*names_of_triples(data, length), starts, length).astype(np.int64)]
+
+    sampled = written(_map(texts, ["row", "text"], samples, "row bigint, at bigint, name bigint"))
+    repeated = sampled.groupBy("name").count().where("count > 1").select("name")
+    per_text = sampled.join(repeated, "name").groupBy("row").agg(F.collect_list("at").alias("at"))
+    around = written(
+        _map(texts.join(per_text, "row"), ["row", "text", "at"], surroundings, "row bigint, low bigint, high bigint, name bigint, whole bigint")
     )
-    blocks = written(
-        _map(
-            texts.join(per_text, "row"),
-            ["row", "text", "first", "last", "position"],
-            partial(_unit_rows, length),
-            "row bigint, low bigint, high bigint, common bigint, whole bigint",
-        )
-    )
-    # One row per distinct block; blocks with the same common part are alike or differ only at their edges.
+    # Samples with equal surroundings are alike throughout, so one of them stands for all in what follows.
     distinct = written(
-        blocks.groupBy("common", "whole").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "low", "high")).alias("example")
-        )
+        around.groupBy("name", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "low", "high")).alias("example"))
     )
-    mixed = distinct.groupBy("common").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("common")
-    edges = written(distinct.join(mixed, "common").select("example.*", "n"))
-    per_edge_text = edges.groupBy("row").agg(
-        *[F.sort_array(F.collect_list(F.struct("low", "high")))[name].alias(name) for name in ("low", "high")]
-    )
-    strings = written(
-        _map(
-            texts.join(per_edge_text, "row"), ["row", "text", "low", "high"], partial(_string_rows, length), "row bigint, start bigint, string bigint"
-        )
+    mixed = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("name")
+    edges = distinct.join(mixed, "name").select("example.*").groupBy("row").agg(
+        F.collect_list("low").alias("low"), F.collect_list("high").alias("high")
     )
-    # A string in two distinct blocks occurs twice; blocks that themselves occur twice are repeats already.
-    twice = strings.groupBy("string").count().where("count > 1").select("string")
-    whole = blocks.join(distinct.where("n > 1").select("common", "whole"), ["common", "whole"], "left_semi").select(
-        "row", F.col("low").alias("start"), (F.col("high") + length).alias("end")
+    single = written(_map(texts.join(edges, "row"), ["row", "text", "low", "high"], strings, "row bigint, start bigint, string bigint"))
+    twice = single.groupBy("string").count().where("count > 1").select("string")
+    alike = around.join(distinct.where("n > 1").select("name", "whole"), ["name", "whole"], "left_semi")
+    return alike.select("row", F.col("low").alias("start"), (F.col("high") + length).alias("end")).union(
+        single.join(twice, "string", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
     )
-    single = strings.join(twice, "string", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
-    return whole.union(single)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -221,7 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             removed, spans, kept = [], [], []
             for text, starts, ends in _rows(batch, ["text", "starts", "ends"]):
-                data, found, at, parts = _bytes(text), _spans(starts or [], ends or []), 0, []
+                data, found, at, parts = _bytes(text), [] if starts is None else _spans(starts, ends), 0, []
                 for start, end in found:
                     parts.append(data[at:start])
                     at = end
