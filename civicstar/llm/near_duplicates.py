@@ -12,8 +12,9 @@ bucket and are candidates; at a similarity of 0.8, fewer than one pair in
 10,000 never meets.  Every candidate is verified on the whole texts.  Members
 of a bucket are first compared with one of them, in a few rounds with changing
 centres; only members that then still belong to different classes are compared
-pair by pair.  So a group of thousands of copies costs a few comparisons per
-copy, and yet no link between two classes is missed.
+with each other: pair by pair where few pairs are left, else block by block.  So
+a group of thousands of copies costs a few comparisons per copy, and yet no link
+between two classes is missed.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from civicstar.session import share_package, written
 
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
+#: Where a bucket has many pairs left per member, blocks of about so many texts and bytes are compared instead.
+PAIRS_PER_MEMBER, BLOCK_TEXTS, BLOCK_BYTES = 2, 256, 4_000_000
 
 # Chance of at most 0, 1, 2, ... darts in a region of unit weight and unit time.
 _AT_MOST = np.cumsum([np.exp(-1) / np.prod(np.arange(1.0, n + 1)) for n in range(12)])
@@ -132,6 +135,68 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, by_count: bo
     return written(pairs.join(a, "a").join(b, "b").mapInArrow(similar, "a bigint, b bigint"))
 
 
+def similar_sets(elements: np.ndarray, owner: np.ndarray, n_sets: int, threshold: float) -> np.ndarray:
+    """Which sets are similar enough, as a symmetric matrix; each element is given once per set that has it."""
+    sizes = np.bincount(owner, minlength=n_sets)
+    _, column, times = np.unique(elements, return_inverse=True, return_counts=True)
+    # Elements of one set alone are in no intersection.
+    common = np.flatnonzero(times > 1)
+    renamed = np.full(len(times), -1)
+    renamed[common] = np.arange(len(common))
+    column = renamed[column]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((n_sets, n_sets), np.float32)
+    width = 4_000_000 // n_sets + 1
+    for start in range(0, len(common), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        present = np.zeros((n_sets, min(width, len(common) - start)), np.float32)
+        present[owner[a:b], column[a:b] - start] = 1
+        shared += present @ present.T
+    shared = shared.astype(float)
+    return shared / (sizes[:, None] + sizes - shared) >= threshold
+
+
+def _linked_in_blocks(apart: DataFrame, texts: DataFrame, threshold: float, by_count: bool) -> DataFrame:
+    """Links that join the similar members (bucket, id, component) of each bucket, found in every two blocks of it."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        elements, counts = shingle_hashes(group["text"].combine_chunks())
+        owner = np.repeat(np.arange(len(counts)), counts)
+        if by_count:
+            elements = occurrence_elements(elements, owner)
+        else:
+            order = np.lexsort((elements, owner))
+            elements, owner = elements[order], owner[order]
+            new = np.append(True, (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1]))
+            elements, owner = elements[new], owner[new]
+        similar = similar_sets(elements, owner, len(counts), threshold)
+        np.fill_diagonal(similar, True)
+        # Every member takes the first member it is linked to, by any number of steps, as its partner.
+        first = np.arange(len(counts))
+        while True:
+            reached = np.where(similar, first, len(first)).min(axis=1)
+            if (reached == first).all():
+                break
+            first = reached
+        ids = group["id"].to_numpy()
+        joined = first != np.arange(len(first))
+        return pa.table({"a": ids[first[joined]], "b": ids[joined]})
+
+    with_size = apart.join(texts.select("id", F.octet_length("text").alias("size")), "id")
+    blocks = with_size.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)).alias("blocks")
+    )
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    dealt = (
+        apart.join(blocks, "bucket")
+        .select("bucket", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("bucket", "id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    )
+    found = dealt.join(texts, "id").groupBy("bucket", "x", "y").applyInArrow(compare, "a bigint, b bigint")
+    return written(found.distinct())
+
+
 def _links(members: DataFrame, texts: DataFrame, threshold: float, by_count: bool) -> DataFrame:
     """Verified links that join all similar members (bucket, id) of the same buckets into classes."""
     links, classes, centre_rounds, settled = None, None, 0, False
@@ -151,7 +216,12 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float, by_count: boo
             return links
         last = pairs_left <= 4 * rows or settled
         if last:
-            x, y = apart.alias("x"), apart.alias("y")
+            pairs_each = (F.col("n") - F.col("same") / F.col("n")) / 2
+            many = F.greatest(F.lit(PAIRS_PER_MEMBER), F.col("n") / BLOCK_TEXTS)
+            large = written(per_bucket.where(pairs_each > many).select("bucket"))
+            in_blocks = _linked_in_blocks(apart.join(large, "bucket"), texts, threshold, by_count)
+            small = apart.join(large, "bucket", "left_anti")
+            x, y = small.alias("x"), small.alias("y")
             pairs = x.join(y, "bucket").where("x.id < y.id AND x.component != y.component").select(
                 F.col("x.id").alias("a"), F.col("y.id").alias("b")
             )
@@ -164,7 +234,7 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float, by_count: boo
         found = _verified(pairs.distinct(), texts, threshold, by_count)
         links = found if links is None else links.union(found)
         if last:
-            return links
+            return links.union(in_blocks)
         # Centres have done their part once they link fewer than one member in a hundred.
         settled = found.count() < rows / 100
         classes, centre_rounds = written(connected_components(links)), centre_rounds + 1

@@ -110,6 +110,29 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [c for _, c in sorted(map(tuple, found))] == group
 
 
+def test_blocks_link_what_pairs_would(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    base, texts = _prose(5, 100).split(), []
+    for i in range(40):
+        words = list(base)
+        for at in random.Random(i).sample(range(100), i % 4):
+            words[at] = f"w{i}x{at}"
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "id BIGINT, text STRING")
+    members = table.select(F.lit(1).alias("bucket"), "id", F.col("id").alias("component"))
+    links = near_duplicates._linked_in_blocks(members, table, 0.8, False)
+    found = {r["id"]: r["component"] for r in near_duplicates.connected_components(links).collect()}
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(96)} for t in texts]
+    group = list(range(40))
+    for a in range(40):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert [found.get(i, i) for i in range(40)] == group
+    assert 1 < len(set(group)) < 40
+
+
 def test_weights_by_count_tell_repetition_apart(spark):
     once, often = _prose(6, 30), " ".join([_prose(6, 30)] * 6)
     classes = lambda by_count: near_duplicates.near_duplicate_classes(_docs(spark, [often, often + " x"]), by_count=by_count)
