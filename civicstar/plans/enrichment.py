@@ -32,6 +32,11 @@ def aqi_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.aqi_readings(_responses(spark, data_dir))
 
 
+def aqi_yearly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average air quality of each place and year, from all stored readings day by day."""
+    return responses.aqi_yearly_average(read_table(spark, data_dir, "dim_geo"), _responses(spark, data_dir))
+
+
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest stored response per (service, query_name)."""
     return responses.latest_per_key(_responses(spark, data_dir), ["service", "query_name"]).select(

@@ -89,6 +89,34 @@ def rank_stability(
     )
 
 
+def ranks_per_window(star: Star, windows: list[tuple[int, int]], match: str = "prefix") -> DataFrame:
+    """Each place's quality-of-life score and rank in every year window, and the change since the window before.
+
+    Scores that agree in nine decimals share a rank.  A place that a window does
+    not score keeps its row there, with NULLs.
+    """
+    wide = written(panel.window_pivot(star, {str(i): w for i, w in enumerate(windows)}, match))
+    filled = panel.fill_group_mean(wide, group=["window", "country_code"])
+    scores = panel.scores_from_filled(filled, group=["window"]).withColumn("rounded", F.round("QoL_Score", 9))
+    placed = positions(scores, ["window"], [F.col("rounded").desc()])
+    ranks = placed.groupBy("window", "rounded").agg(F.min("position").alias("qol_rank"))
+    found = F.struct(F.col("window").cast("int").alias("at"), F.struct("QoL_Score", "qol_rank").alias("score"))
+    per_place = (
+        placed.join(ranks, ["window", "rounded"])
+        .groupBy(*panel.PLACE_KEYS)
+        .agg(F.map_from_entries(F.collect_list(found)).alias("scores"))
+    )
+    years = F.array(*[F.struct(F.lit(a).alias("first_year"), F.lit(b).alias("last_year")) for a, b in windows])
+    here, before = F.try_element_at("scores", F.col("at")), F.try_element_at("scores", F.col("at") - 1)
+    return per_place.select(*panel.PLACE_KEYS, "scores", F.posexplode(years).alias("at", "years")).select(
+        *panel.PLACE_KEYS,
+        "years.*",
+        here["QoL_Score"].alias("QoL_Score"),
+        here["qol_rank"].alias("qol_rank"),
+        (before["qol_rank"] - here["qol_rank"]).alias("rank_change"),
+    )
+
+
 def score_table(star: Star, since: int = 2018, match: str = "prefix") -> DataFrame:
     """The exported ranking: ``geo_name, Smart_Score, QoL_Score`` in rank order."""
     return rank_places(star, since, match).select(*SCORE_COLUMNS)
@@ -117,6 +145,13 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_stability(read_star(spark, data_dir))
 
 
+def score_stability_windows(
+    spark: SparkSession, data_dir: str, windows: list[tuple[int, int]] = [(y, y + 2) for y in range(2018, 2023)]
+) -> DataFrame:
+    """How each place's quality-of-life rank moves over year windows, by default three years rolling."""
+    return ranks_per_window(read_star(spark, data_dir), windows)
+
+
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's filled, scaled category values beside both scores: what drives its rank."""
     wide = _stored_pivot(spark, data_dir)

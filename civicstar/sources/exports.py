@@ -131,7 +131,7 @@ def observations(rows: DataFrame, keep_header: bool = False) -> DataFrame:
     """One observation per export line, with everything the star and its audits need.
 
     Columns: file_path, row_no, bindable, dataset_id, domain, geo_code, geo_name,
-    year, indicator_code, label_text, unit, value, flag, reason (the reject
+    year, period, indicator_code, label_text, unit, value, flag, reason (the reject
     reason, NULL for a line that is a fact or has a blank value), is_fact, and
     the header itself only with ``keep_header``.
 
@@ -163,6 +163,7 @@ def observations(rows: DataFrame, keep_header: bool = False) -> DataFrame:
         F.when(~is_blank(place), place).alias("geo_code"),
         F.when(F.col("name_pos") > 0, cell(F.col("name_pos"))).otherwise(place).alias("geo_name"),
         year.alias("year"),
+        cell(F.col("time_pos")).alias("period"),
         code.alias("indicator_code"),
         F.array_join(_cells_at(F.col("label_pos")), " - ").alias("label_text"),
         F.when(F.col("unit_pos") > 0, cell(F.col("unit_pos"))).otherwise(F.lit("N/A")).alias("unit"),
