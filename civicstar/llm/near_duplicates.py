@@ -235,8 +235,8 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float, by_count: boo
         links = found if links is None else links.union(found)
         if last:
             return links.union(in_blocks)
-        # Centres have done their part once they link fewer than one member in a hundred.
-        settled = found.count() < rows / 100
+        # Centres have done their part once they link fewer than one member in ten.
+        settled = found.count() < rows / 10
         classes, centre_rounds = written(connected_components(links)), centre_rounds + 1
 
 
