@@ -24,7 +24,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstar.llm.shingling import mix
@@ -151,9 +151,11 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         starts = np.flatnonzero(np.cumsum(change) > 0)
         return [np.full(len(starts), row), starts, string_names(*names_of_triples(data, length), starts, length).astype(np.int64)]
 
-    sampled = written(_map(texts, ["row", "text"], samples, "row bigint, at bigint, name bigint"))
-    repeated = sampled.groupBy("name").count().where("count > 1").select("name")
-    per_text = sampled.join(repeated, "name").groupBy("row").agg(F.collect_list("at").alias("at"))
+    # A text has many names, so no name holds many of all samples: sorting them once is enough, without a join.
+    sampled = _map(texts, ["row", "text"], samples, "row bigint, at bigint, name bigint")
+    by_name = Window.partitionBy("name").orderBy("row", "at")
+    beside = F.coalesce(F.lag("at").over(by_name), F.lead("at").over(by_name))
+    per_text = sampled.withColumn("beside", beside).where("beside IS NOT NULL").groupBy("row").agg(F.collect_list("at").alias("at"))
     around = written(
         _map(texts.join(per_text, "row"), ["row", "text", "at"], surroundings, "row bigint, low bigint, high bigint, name bigint, whole bigint")
     )
