@@ -119,6 +119,13 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, new)].tolist(), reached[np.append(new, len(starts)) - 1].tolist()))
 
 
+def _repeated(strings: DataFrame, name: str, at: str) -> DataFrame:
+    """The rows whose ``name`` another row has too, found next to each other in one sorted order."""
+    order = Window.partitionBy(name).orderBy("row", at)
+    beside = F.coalesce(F.lag(at).over(order), F.lead(at).over(order))
+    return strings.withColumn("beside", beside).where("beside IS NOT NULL").drop("beside")
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row``, ``start`` and ``end`` of byte ranges made of repeated strings; ``texts`` has a unique ``row`` and ``text``.
 
@@ -153,9 +160,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     # A text has many names, so no name holds many of all samples: sorting them once is enough, without a join.
     sampled = _map(texts, ["row", "text"], samples, "row bigint, at bigint, name bigint")
-    by_name = Window.partitionBy("name").orderBy("row", "at")
-    beside = F.coalesce(F.lag("at").over(by_name), F.lead("at").over(by_name))
-    per_text = sampled.withColumn("beside", beside).where("beside IS NOT NULL").groupBy("row").agg(F.collect_list("at").alias("at"))
+    per_text = _repeated(sampled, "name", "at").groupBy("row").agg(F.collect_list("at").alias("at"))
     around = written(
         _map(texts.join(per_text, "row"), ["row", "text", "at"], surroundings, "row bigint, low bigint, high bigint, name bigint, whole bigint")
     )
@@ -167,11 +172,10 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     edges = distinct.join(mixed, "name").select("example.*").groupBy("row").agg(
         F.collect_list("low").alias("low"), F.collect_list("high").alias("high")
     )
-    single = written(_map(texts.join(edges, "row"), ["row", "text", "low", "high"], strings, "row bigint, start bigint, string bigint"))
-    twice = single.groupBy("string").count().where("count > 1").select("string")
+    single = _map(texts.join(edges, "row"), ["row", "text", "low", "high"], strings, "row bigint, start bigint, string bigint")
     alike = around.join(distinct.where("n > 1").select("name", "whole"), ["name", "whole"], "left_semi")
     return alike.select("row", F.col("low").alias("start"), (F.col("high") + length).alias("end")).union(
-        single.join(twice, "string", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
+        _repeated(single, "string", "start").select("row", "start", (F.col("start") + length).alias("end"))
     )
 
 
