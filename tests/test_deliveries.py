@@ -7,10 +7,12 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicstar.plans import deliveries, scoring
 from civicstar.sources import exports
 from civicstar.sources.csv_files import read_csv_lines
+from civicstar.sources.responses import aqi_yearly_average
 from civicstar.star import read_table
 
 
@@ -88,3 +90,13 @@ def test_windows_agree_with_the_ranking_of_their_years(spark, odd):
     for year in (2018, 2021):
         scores = [round(p[year][0], 9) for p in pairs.values() if p[year][0] is not None]
         assert all(p[year][1] == 1 + sum(s > round(p[year][0], 9) for s in scores) for p in pairs.values() if p[year][0] is not None)
+
+
+def test_yearly_air_quality_weighs_days_equally(spark):
+    # Invented service responses.
+    readings = [("Arland", "2024-01-01 23:30:00", '"10"'), ("Arland", "2024-01-01 00:10:00", "30"), ("Arland", "2024-01-02 00:10:00", "50"), ("Arland", "2024-01-03 00:00:00", '"-"')]
+    rows = [(i, "aqi", name, at, f'{{"status": "ok", "data": {{"aqi": {aqi}}}}}') for i, (name, at, aqi) in enumerate(readings)]
+    table = spark.createDataFrame(rows, "response_id BIGINT, service STRING, query_name STRING, at STRING, body STRING")
+    table = table.select("response_id", "service", "query_name", F.to_timestamp("at").alias("fetched_at"), "body")
+    dim = spark.createDataFrame([("XA", "Arland (greater city)"), ("XB", "arland")], "geo_code STRING, geo_name STRING")
+    assert [tuple(r) for r in aqi_yearly_average(dim, table).collect()] == [("XA", 2024, 35.0, 2, 3)]
