@@ -237,6 +237,24 @@ def test_gradient_matches_finite_differences_and_probabilities_sum_to_one():
         assert abs((up - down) / 2e-4 - gradient[name][at]) < 1e-3 * max(1, abs(gradient[name][at])), name
 
 
+def test_probabilities_of_all_next_ids_sum_to_one():
+    draw = np.random.default_rng(2)
+    n_ids, size = 400, attention_lm.SYMBOLS
+    followers = draw.integers(0, 9, (size, n_ids)).astype(float)
+    vocabulary = attention_lm.Vocabulary.of(followers.sum(0), np.arange(n_ids) % 2 == 0)
+    pairs = np.stack([np.bincount(vocabulary.symbol, row, size) for row in followers])
+    triples = np.zeros((size * size, size), np.int32)
+    triples[:50] = draw.integers(0, 900, (50, size))
+    model = attention_lm.AttentionModel.from_pairs(pairs)
+    memory = attention_lm.Memory.of(vocabulary, pairs, followers, triples)
+    start = [7, 3, 11]
+    ids = np.array([x for i in range(n_ids) for x in (*start, i)])
+    learnt = (vocabulary, model, memory, 0)
+    longer = attention_lm.score_ids(ids, np.full(n_ids, 4), *learnt)
+    shorter = attention_lm.score_ids(np.array(start), np.array([3]), *learnt)
+    assert abs((10 ** (longer - shorter)).sum() - 1) < 1e-3
+
+
 def test_windows_score_every_position_once():
     counts = np.array([1, 16, 17, 50])
     read, asked, _ = attention_lm.windows(np.arange(84), counts, 99)
@@ -253,6 +271,12 @@ def test_word_scores_are_smoothed_frequencies(spark):
     assert np.allclose([r.base_score for r in rows], [p(1, 1, 2), p(1, 0, 1, 2), p(2)])
 
 
+def test_context_of_ids_stays_within_their_text():
+    symbols, counts = np.array([1, 2, 3, 4, 5]), np.array([1, 3, 1])
+    assert attention_lm.before(symbols, counts, 9, 1).tolist() == [9, 9, 2, 3, 9]
+    assert attention_lm.before(symbols, counts, 9, 2).tolist() == [9, 9, 9, 2, 9]
+
+
 def test_shingles_do_not_cross_texts():
     from civicstar.llm.shingling import shingle_hashes
 
