@@ -120,28 +120,30 @@ def load_star_into(store: StarStore, sdmx_rows: DataFrame, sheet_rows: DataFrame
 
 
 def load_exports_into(store: StarStore, sdmx_rows: DataFrame) -> DataFrame:
-    """Append one batch of exports: dimensions insert-if-absent first, then facts, rejects and counts.
+    """Append one batch of exports: dimensions insert-if-absent first, then rejects and counts, facts last.
 
-    Returns the facts of this batch.
+    The facts become visible together as the last step, so a load that stopped
+    before its end can be run again without doubling one; rejects and counts
+    may then be listed twice.  Returns the facts of this batch.
     """
     exp = ExportLoad.of(sdmx_rows)
     store.merge_dimension("dim_geo", build_dim_geo_from(exp, None))
     store.merge_dimension("dim_indicator", exp.dim_indicator())
     store.merge_dimension("dim_time", build_dim_time_from(exp, None))
-    store.append_facts(exp.facts())
     store.append("rejects", exp.rejects())
     exports.load_counts(exp.obs).write.mode("append").parquet(f"{store.root}/load_counts")
+    store.append_facts(exp.facts())
     return exp.facts()
 
 
 def load_sheets_into(store: StarStore, sheet_rows: DataFrame) -> DataFrame:
-    """Append workbook sheets: places, years and indicators insert-if-absent, then facts and rejects."""
+    """Append workbook sheets: places, years and indicators insert-if-absent, then rejects, facts last."""
     sh = SheetLoad.of(sheet_rows)
     store.merge_dimension("dim_geo", build_dim_geo_from(None, sh))
     store.merge_dimension("dim_indicator", sh.dim_indicator())
     store.merge_dimension("dim_time", build_dim_time_from(None, sh))
-    store.append_facts(sh.facts())
     store.append("rejects", sh.rejects())
+    store.append_facts(sh.facts())
     return sh.facts()
 
 

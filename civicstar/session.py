@@ -88,15 +88,25 @@ def share_package(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
 
 
+def is_default_on_cluster(master: str, folder: str) -> bool:
+    """Whether ``folder`` is the ``spark-warehouse`` of the working directory although executors run elsewhere."""
+    return not master.startswith("local") and folder.removeprefix("file:").replace("//", "") == f"{os.getcwd()}/spark-warehouse"
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder under which jobs keep their star tables when no path is given.
 
     ``spark.civicstar.warehouse`` wins; otherwise a ``civicstar`` folder inside
-    Spark's own warehouse directory (``spark.sql.warehouse.dir``) is used.
+    Spark's own warehouse directory (``spark.sql.warehouse.dir``) is used.  On a
+    cluster one of the two must be set: Spark's default lies on the driver's
+    own disk, where executors cannot write.
     """
     root = spark.conf.get("spark.civicstar.warehouse", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/civicstar"
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if is_default_on_cluster(spark.sparkContext.master, folder):
+            raise ValueError("set spark.civicstar.warehouse or spark.sql.warehouse.dir to a folder that all executors share")
+        root = f"{folder}/civicstar"
     return root.rstrip("/")
 
 

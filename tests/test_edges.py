@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from civicstar.functions.text import DIGITS_PATTERN, parse_decimal
 from civicstar.operators import audit, panel, sizing
 from civicstar.operators.joins import prefix_bridge
+from civicstar.plans import ingest
+from civicstar.session import is_default_on_cluster
+from civicstar.sources import responses
+from civicstar.star import read_table
+from civicstar.warehouse import StarStore
 
 
 def _wide(spark, beds):
@@ -47,6 +55,38 @@ def test_a_line_break_is_no_part_of_a_number(spark):
     assert tuple(row.first()) == (False, None)
 
 
+def test_air_quality_numbers_stay_as_written(spark):
+    # Made-up responses.
+    written = ["42.10", "42", "1e2", '"57"', '"-"', "null"]
+    rows = [(i, "aqi", "Here", None, f'{{"status": "ok", "data": {{"idx": 1.50, "aqi": {w}}}}}') for i, w in enumerate(written)]
+    table = spark.createDataFrame(rows, "response_id BIGINT, service STRING, query_name STRING, fetched_at TIMESTAMP, body STRING")
+    found = {r.response_id: r.aqi_text for r in responses.aqi_readings(table).collect()}
+    assert found == {0: "42.10", 1: "42", 2: "1e2", 3: "57", 4: "-"}
+
+
+def test_a_cluster_needs_a_shared_warehouse():
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    assert is_default_on_cluster("spark://host:7077", default)
+    assert not is_default_on_cluster("local[4]", default)
+    assert not is_default_on_cluster("yarn", "hdfs://host/warehouse")
+
+
+def test_a_load_stopped_before_its_end_adds_no_facts(spark, odd, tmp_path, monkeypatch):
+    rows = read_table(spark, odd, "sdmx_rows")
+    store = StarStore(spark, str(tmp_path))
+    store.ensure()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest.exports, "load_counts", stop)
+        with pytest.raises(RuntimeError):
+            ingest.load_exports_into(store, rows)
+    facts = ingest.load_exports_into(store, rows)
+    assert store.read("fact_measurements").count() == facts.count() > 0
+
+
 def test_places_without_required_codes_stay_when_nothing_is_asked(spark):
     facts = spark.createDataFrame([("P", "a", 1.0), ("Q", "b", 1.0)], "geo_code STRING, indicator_code STRING, value DOUBLE")
     required = spark.createDataFrame([("a",)], "indicator_code STRING")
