@@ -6,13 +6,17 @@ documents would hardly resemble an item however exact the copy.  Instead:
 
 1. Document shingles that no item has cannot change any containment and are
    dropped by a join with the items' shingles.
-2. Items are partitioned by size into powers of two.  For each partition,
-   documents are seen as overlapping passages twice the partition's largest
-   item and half overlapping, so every item lies whole in one passage.
+2. Items are partitioned by length, repeated wording included, into powers of
+   two.  For each partition, documents are seen as overlapping passages twice the
+   partition's longest item and half overlapping, so every item lies whole in one
+   passage.
 3. A passage that holds 80% of an item then has a Jaccard similarity of at
    least 0.18 with it.  MinHash with 64 one-row bands finds such a pair with a
    probability above 1 - 10^-5, for any size of item or document.
-4. Candidates are verified by counting the shingles that both really hold.
+4. An item that repeats itself has few shingles for its length and may resemble
+   its passage less.  Such a passage lacks at most a fifth of the item's
+   shingles, so it holds one of any larger part of them and is found by those.
+5. Candidates are verified by counting the shingles that both really hold.
 
 Everything is a Spark expression, join or aggregation.
 """
@@ -30,24 +34,28 @@ CONTAINMENT = 0.8
 BANDS = 64
 
 
-def _item_shingles(items: DataFrame, item_id: str, text: str) -> DataFrame:
-    """Distinct shingles of each distinct item: item_id, n_shingles, size_class, shingle.
+def _item_shingles(items: DataFrame, item_id: str, text: str, containment: float) -> DataFrame:
+    """Distinct shingles of each distinct item: item_id, n_shingles, size_class, repetitive, probe, shingle.
 
-    Items with the same words are one item, named by the smallest id.
+    Items with the same words are one item, named by the smallest id.  Whatever
+    holds ``containment`` of an item has one of its ``probe`` shingles.
     """
+    power = lambda size: F.ceil(F.log2(size.cast("double"))).cast("int")
     found = (
         items.select(F.col(item_id).alias("item_id"), plain_words(F.col(text)).alias("w"))
         .groupBy("w")
         .agg(F.min("item_id").alias("item_id"))
-        .select("item_id", F.array_distinct(shingles(F.col("w"))).alias("s"))
-        .where((F.size("s") > 0) & F.col("item_id").isNotNull())
+        .select("item_id", shingles(F.col("w")).alias("all"))
+        .where((F.size("all") > 0) & F.col("item_id").isNotNull())
+        .select("item_id", power(F.size("all")).alias("size_class"), F.array_distinct("all").alias("s"))
     )
     return found.select(
         "item_id",
         F.size("s").alias("n_shingles"),
-        F.ceil(F.log2(F.size("s").cast("double"))).cast("int").alias("size_class"),
-        F.explode("s").alias("shingle"),
-    )
+        "size_class",
+        (power(F.size("s")) < F.col("size_class")).alias("repetitive"),
+        F.posexplode("s").alias("place", "shingle"),
+    ).withColumn("probe", F.col("place") <= F.col("n_shingles") - F.ceil(containment * F.col("n_shingles"))).drop("place")
 
 
 def _row_id(doc_id: str, text: str) -> list[Column]:
@@ -97,7 +105,7 @@ def find_leaks(
     Copies of a document are each reported; rows that repeat both id and text are
     reported once.
     """
-    wanted = written(_item_shingles(items, item_id, item_text))
+    wanted = written(_item_shingles(items, item_id, item_text, containment))
     passages = written(_passages(docs, wanted, doc_id, text))
     place = ["doc_id", "text_hash", "size_class", "passage"]
     # Passages with the same item shingles behave alike: search once for each such set.
@@ -105,15 +113,17 @@ def find_leaks(
     sets = written(sets.withColumn("set_id", F.xxhash64("size_class", "shingles")))
     distinct_sets = sets.groupBy("set_id", "size_class").agg(F.first("shingles").alias("shingles"))
     set_shingles = written(distinct_sets.select("set_id", "size_class", F.explode("shingles").alias("shingle")))
-    candidates = (
+    similar = (
         _signatures(set_shingles, ["set_id", "size_class"])
         .join(
-            broadcast_if_small(_signatures(wanted, ["item_id", "n_shingles", "size_class"])),
+            broadcast_if_small(_signatures(wanted.where(~F.col("repetitive")), ["item_id", "n_shingles", "size_class"])),
             ["size_class", "band", "value"],
         )
         .select("set_id", "item_id", "n_shingles")
-        .distinct()
     )
+    probes = wanted.where(F.col("repetitive") & F.col("probe")).select("item_id", "n_shingles", "size_class", "shingle")
+    sharing = set_shingles.join(broadcast_if_small(probes), ["size_class", "shingle"]).select("set_id", "item_id", "n_shingles")
+    candidates = similar.union(sharing).distinct()
     verified = (
         candidates.join(broadcast_if_small(wanted.select("item_id", "shingle")), "item_id")
         .join(set_shingles.select("set_id", "shingle"), ["set_id", "shingle"])

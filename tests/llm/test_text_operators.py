@@ -149,6 +149,16 @@ def test_items_are_found_inside_long_documents_only_when_whole(spark):
     assert [tuple(r) for r in found] == [(0, 3, 1.0)]
 
 
+def test_items_that_repeat_themselves_are_found_at_every_offset(spark):
+    line = _prose(31, 6)
+    item = " ".join([_prose(32, 14), *[line] * 12, _prose(33, 14)])
+    loop = " ".join([_prose(34, 6)] * 150)
+    items = spark.createDataFrame([(1, item), (2, loop)], "item_id BIGINT, text STRING")
+    texts = [" ".join([_prose(40, 300 + i), found, _prose(41, 300)]) for i in range(128) for found in (item, loop)]
+    found = decontamination.find_leaks(_docs(spark, texts), items).select("doc_id", "item_id", "containment").collect()
+    assert sorted(map(tuple, found)) == [(i, 1 + i % 2, 1.0) for i in range(256)]
+
+
 def test_packing_restores_every_document(spark):
     from tokenizers import Tokenizer
 
