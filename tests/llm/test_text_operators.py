@@ -272,6 +272,19 @@ def test_windows_score_every_position_once():
     assert read[0, attention_lm.HALF] == 99
 
 
+def test_runs_of_ids_are_remembered(spark):
+    closing = 9
+    encoded = lambda *texts: spark.createDataFrame([(np.array([*t, closing], "<u2").tobytes(),) for t in texts], "ids BINARY")
+    counts = attention_lm.run_counts(encoded([1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 5]), closing)
+    key, context = attention_lm.runs(np.array([1, 2, 3, 4, closing]), np.array([5]), closing)
+    rows = [(row, held_out, int(k), p) for row, held_out in ((0, True), (1, False)) for k, p in ((key[3], 0.1), (context[3], None))]
+    expected = spark.createDataFrame(rows, "row BIGINT, held_out BOOLEAN, key BIGINT, p DOUBLE")
+    prior = attention_lm.RUN_PRIOR
+    found = dict(map(tuple, attention_lm.mixed_scores(expected, counts).collect()))
+    assert np.allclose(10 ** found[0], (2 + 0.1 * prior) / (3 + prior))
+    assert np.allclose(10 ** found[1], (1 + 0.1 * prior) / (2 + prior))
+
+
 def test_word_scores_are_smoothed_frequencies(spark):
     docs = _docs(spark, ["The cat", "the dog the", None])
     rows = attention_lm.score_texts(docs, F.col("doc_id") == 1, TOKENIZER).orderBy("doc_id").collect()
