@@ -272,6 +272,12 @@ def test_windows_score_every_position_once():
     assert read[0, attention_lm.HALF] == 99
 
 
+def test_rounds_train_on_every_window_once():
+    for n in (0, 1, 37):
+        shares = [attention_lm.share(n, turn) for turn in range(attention_lm.ROUNDS)]
+        assert sorted(np.concatenate(shares).tolist()) == list(range(n))
+
+
 def test_runs_of_ids_are_remembered(spark):
     closing = 9
     encoded = lambda *texts: spark.createDataFrame([(np.array([*t, closing], "<u2").tobytes(),) for t in texts], "ids BINARY")
