@@ -38,6 +38,11 @@ class TemplateIndex:
         self.by_class: dict[int, list[int]] = {}
         for i, s in enumerate(self.sets):
             self.by_class.setdefault(int(np.ceil(np.log2(len(s)))), []).append(i)
+        # Whether some template of a class has these low bits in a band: one look-up stands for all of them.
+        self.maybe = {size: np.zeros((BANDS, 1 << 16), bool) for size in self.by_class}
+        for size, members in self.by_class.items():
+            for i in members:
+                self.maybe[size][np.arange(BANDS), self.bands[i] & np.uint64(0xFFFF)] = True
 
     def search(self, shingles: np.ndarray, counts: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(text, template, first shingle, containment) of every window that holds a template.
@@ -62,8 +67,10 @@ class TemplateIndex:
                 smallest = np.minimum.reduceat(hashed, starts)
                 window = smallest.copy()
                 window[:-1] = np.where(joined[:-1], np.minimum(smallest[:-1], smallest[1:]), smallest[:-1])
-                for template in members:
-                    for w in np.flatnonzero(window == self.bands[template][band]).tolist():
+                hits = np.flatnonzero(self.maybe[size][band][window & np.uint64(0xFFFF)])
+                found_here = window[hits]
+                for template in members if len(hits) else []:
+                    for w in hits[found_here == self.bands[template][band]].tolist():
                         candidates.add((template, size, w))
         matches = []
         for template, size, w in candidates:

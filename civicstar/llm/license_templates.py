@@ -1,4 +1,30 @@
-"""Statements and notices that announce a licence, by SPDX identifier."""
+"""Statements and notices that announce a licence, by SPDX identifier.
+
+Licences that share wording each have their own template, so that the fullest
+match names the right one.
+"""
+
+_GNU = (
+    "This {work} is free software{colon} you can redistribute it and/or modify it under the terms of the GNU {kind} "
+    "License as published by the Free Software Foundation{comma} either version {version} of the License, or (at your "
+    "option) any later version."
+)
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_PORTS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+
+def _gnu(version: str, kind: str, work: str = "program") -> str:
+    """The notice that the Free Software Foundation recommends for files under a GNU licence."""
+    colon, comma = (":", ",") if version == "3" else (";", ";")
+    return _GNU.format(work=work, colon=colon, kind=kind, comma=comma, version=version)
+
 
 # The wording that the licences' stewards recommend for naming or attaching them.
 TEMPLATES = [
@@ -21,21 +47,36 @@ TEMPLATES = [
         "copies of the Software, and to permit persons to whom the Software is furnished to do so",
     ),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", _gnu("3", "General Public")),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", _gnu("2", "General Public")),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        "GPL-2.0",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+        "published by the Free Software Foundation.",
     ),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", _gnu("3", "Affero General Public")),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", _gnu("3", "Lesser General Public")),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", _gnu("2.1", "Lesser General Public", "library")),
+    ("LGPL-2.0", _gnu("2", "Library General Public", "library")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     (
         "BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
 ]
+for _kind, _name in _CREATIVE_COMMONS.items():
+    for _version, _port in _PORTS.items():
+        TEMPLATES += [
+            (f"CC-{_kind}-{_version}", f"Licensed under CC {_kind} {_version}"),
+            (f"CC-{_kind}-{_version}", f"licensed under a Creative Commons {_name} {_version} {_port} License"),
+        ]

@@ -198,6 +198,24 @@ def test_license_notices_are_told_apart(spark):
     assert sorted(map(tuple, found)) == [(0, "GPL-3.0"), (1, "MIT")]
 
 
+def test_notices_that_share_wording_are_reported_under_their_own_name(spark):
+    free = "is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    notices = {
+        "GPL-3.0": "This program " + free.format(":", "General Public License", ",", "3"),
+        "AGPL-3.0": "This program " + free.format(":", "Affero General Public License", ",", "3"),
+        "LGPL-3.0": "This program " + free.format(":", "Lesser General Public License", ",", "3"),
+        "GPL-2.0": "This program " + free.format(";", "General Public License", ";", "2"),
+        "LGPL-2.1": "This library " + free.format(";", "Lesser General Public License", ";", "2.1"),
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "CC-BY-4.0": "Licensed under CC BY 4.0",
+    }
+    texts = [f"{_prose(50, 90)}\n{notice}\n{_prose(51, 90)}" for notice in notices.values()]
+    found = license_scan.scan_licenses(_docs(spark, texts)).select("doc_id", "license").collect()
+    assert sorted(map(tuple, found)) == list(enumerate(notices))
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     records = [("a", i * 100, bytes([i % 251]) * 100) for i in range(3000)] + [("b", 0, b"same"), ("b", 4, None)]
     damaged = [(a, o, b"#" + r[1:] if (a, o) == ("a", 50_000) else r) for a, o, r in records if (a, o) != ("a", 299_900)]
