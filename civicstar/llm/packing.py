@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicstar.session import share_package
+from civicstar.session import share_package, written
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
@@ -162,7 +162,8 @@ def pack(pieces: DataFrame, n_tasks: int, capacity: int = SEQUENCE_LENGTH) -> Da
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each piece of every document with its place in a packed sequence and a checksum of its ids."""
     pieces = tokenize(docs, tokenizer_file).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces, 1 + docs.count() // PIECES_PER_TASK)
+    pieces = written(pieces)
+    return pack(pieces, 1 + pieces.count() // PIECES_PER_TASK)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

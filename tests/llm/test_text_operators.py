@@ -173,6 +173,12 @@ def test_packing_restores_every_document(spark):
         assert rows["length"].sum() <= 1024
 
 
+def test_pieces_of_one_long_document_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 5)
+    found = packing.pack_documents(_docs(spark, [_prose(60, 20_000)]), TOKENIZER).select("sequence_id").collect()
+    assert len(found) > 20 and len({sequence >> 40 for (sequence,) in found}) > 1
+
+
 def test_trie_counts_equal_a_search_over_all_segmentations():
     pieces = {"▁a": -1.0, "b": -2.0, "ab": -2.5, "▁": -1.5, "bab": -3.1, "a": -1.2, "▁aba": -4.0}
 
