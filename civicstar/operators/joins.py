@@ -14,20 +14,39 @@ def prefix_bridge(fact_codes: DataFrame, dim_codes: DataFrame) -> DataFrame:
     """Pairs (indicator_code, matched_code) where the fact code is LIKE matched_code || '%'.
 
     ``fact_codes`` holds the distinct codes found in the facts and ``dim_codes``
-    the indicator codes to match against (column ``indicator_code``).  A match
-    begins with the pattern's text up to its first wildcard, so the codes meet
-    in an equi-join on their beginnings, and LIKE decides among those candidates.
+    the indicator codes to match against (column ``indicator_code``).  What comes
+    before a pattern's first '%' has a shape: its length and where its '_' are.
+    A fact code cut to that length, with '_' put in the same places, equals the
+    pattern exactly when it matches, so codes meet in an equi-join once for each
+    shape.  Only shapes of patterns that begin alike are tried, and LIKE decides
+    on what follows a '%'.
     """
-    literal = F.regexp_extract("matched_code", r"^[^_%]*", 0)
-    dims = dim_codes.select(F.col("indicator_code").alias("matched_code")).dropna().distinct()
-    beginnings = F.transform(
-        F.sequence(F.lit(0), F.length("indicator_code")), lambda n: F.substring(F.col("indicator_code"), F.lit(1), n)
+    head = F.substring_index("matched_code", "%", 1)
+    dims = (
+        dim_codes.select(F.col("indicator_code").alias("matched_code"))
+        .dropna()
+        .distinct()
+        .withColumn("masked", head)
+        .withColumn("shape", F.regexp_replace(head, "(?s)[^_]", "x"))
+        .withColumn("literal", F.substring_index(head, "_", 1))
+    )
+    code = F.col("indicator_code")
+    beginnings = F.transform(F.sequence(F.lit(0), F.length(code)), lambda n: F.substring(code, F.lit(1), n))
+    masked = F.array_join(
+        F.transform(
+            F.sequence(F.lit(1), F.length("shape")),
+            lambda i: F.when(F.substring("shape", i, F.lit(1)) == "_", "_").otherwise(F.substring(code, i, F.lit(1))),
+        ),
+        "",
     )
     return (
-        fact_codes.where(F.col("indicator_code").isNotNull())
+        fact_codes.where(code.isNotNull())
         .select("indicator_code", F.explode(beginnings).alias("literal"))
-        .join(dims.withColumn("literal", literal), "literal")
-        .where(F.like(F.col("indicator_code"), like_prefix_pattern(F.col("matched_code"))))
+        .join(dims.select("literal", "shape").distinct(), "literal")
+        .where(F.length(code) >= F.length("shape"))
+        .select("indicator_code", "shape", F.when(F.col("shape") == "", "").otherwise(masked).alias("masked"))
+        .join(dims, ["shape", "masked"])
+        .where(F.like(code, like_prefix_pattern(F.col("matched_code"))))
         .select("indicator_code", "matched_code")
     )
 

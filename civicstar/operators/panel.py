@@ -55,16 +55,26 @@ def category_sums(
     facts meet the bridge in a broadcast equi-join and are summed per place
     code and category before the place join.
     """
+    year = ["year"] if by_year else []
+    facts = scored_facts(star.fact_measurements, since).withColumns({"s": F.col("value"), "n": F.lit(1)})
+    return categorised(facts, star.dim_indicator, star.dim_geo, year, match, patterns)
+
+
+def categorised(
+    sums: DataFrame,
+    dim_indicator: DataFrame,
+    dim_geo: DataFrame,
+    year: list[str] = [],
+    match: str = "prefix",
+    patterns: list[str] = FAMILY_PATTERNS,
+) -> DataFrame:
+    """``category_sums`` from rows that hold a sum ``s`` of ``n`` values of one place code and indicator."""
     if match not in ("prefix", "exact"):
         raise ValueError("match must be 'prefix' or 'exact'")
-    year = ["year"] if by_year else []
-    facts = scored_facts(star.fact_measurements, since)
-    family = star.dim_indicator.select("indicator_code").where(
-        family_filter(F.col("indicator_code"), patterns)
-    )
+    family = dim_indicator.select("indicator_code").where(family_filter(F.col("indicator_code"), patterns))
     if match == "prefix":
         # one cheap pass over the code column finds the codes to match
-        bridge = prefix_bridge(facts.select("indicator_code").distinct(), family)
+        bridge = prefix_bridge(sums.select("indicator_code").distinct(), family)
     else:
         bridge = family.distinct().select(
             "indicator_code", F.col("indicator_code").alias("matched_code")
@@ -73,11 +83,11 @@ def category_sums(
     # map-side join to the bridge, then sums per place code: hot places shrink
     # in the partial aggregation before anything is shuffled
     per_code = (
-        facts.join(bridge, "indicator_code")
+        sums.join(bridge, "indicator_code")
         .groupBy("geo_code", "category", *year)
-        .agg(F.sum("value").alias("s"), F.count("value").alias("n"))
+        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     )
-    geo = star.dim_geo.where(F.col("geo_name").isNotNull()).select("geo_code", *PLACE_KEYS)
+    geo = dim_geo.where(F.col("geo_name").isNotNull()).select("geo_code", *PLACE_KEYS)
     return per_code.join(geo, "geo_code").select(*PLACE_KEYS, *year, "category", "s", "n")
 
 

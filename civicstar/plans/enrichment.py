@@ -14,7 +14,7 @@ from civicstar.operators import audit
 from civicstar.plans import ingest, scoring
 from civicstar.session import new_run_folder, written
 from civicstar.sources import responses
-from civicstar.star import read_star, read_table
+from civicstar.star import DIM_INDICATOR_SCHEMA, read_star, read_table
 from civicstar.warehouse import StarStore
 
 
@@ -61,14 +61,11 @@ def add_air_quality(store: StarStore, api_responses: DataFrame, year: int = 2025
     facts again and adds no dimension row.  Returns the facts appended.
     """
     spark = store.spark
-    facts = responses.aqi_facts(responses.aqi_lookup(store.read("dim_geo"), api_responses), year)
-    facts = facts.cache()
-    store.merge_dimension(
-        "dim_indicator",
-        spark.createDataFrame([responses.AQI_INDICATOR], store.read("dim_indicator").schema),
-    )
-    store.merge_dimension("dim_time", spark.createDataFrame([(int(year),)], "year INT"))
-    store.append_facts(facts)
+    facts = written(responses.aqi_facts(responses.aqi_lookup(store.read("dim_geo"), api_responses), year))
+    with store.load():
+        store.merge_dimension("dim_indicator", spark.createDataFrame([responses.AQI_INDICATOR], DIM_INDICATOR_SCHEMA))
+        store.merge_dimension("dim_time", spark.createDataFrame([(int(year),)], "year INT"))
+        store.append_facts(facts)
     return facts
 
 
@@ -94,13 +91,11 @@ def add_amenities(store: StarStore, map_elements: DataFrame, year: int = 2025) -
     """Append park and coworking counts of stored places; register both indicators."""
     spark = store.spark
     counts = responses.amenity_counts(map_elements)
-    facts = responses.amenity_facts(store.read("dim_geo"), counts, year).cache()
-    store.merge_dimension(
-        "dim_indicator",
-        spark.createDataFrame(responses.AMENITY_INDICATORS, store.read("dim_indicator").schema),
-    )
-    store.merge_dimension("dim_time", spark.createDataFrame([(int(year),)], "year INT"))
-    store.append_facts(facts)
+    facts = written(responses.amenity_facts(store.read("dim_geo"), counts, year))
+    with store.load():
+        store.merge_dimension("dim_indicator", spark.createDataFrame(responses.AMENITY_INDICATORS, DIM_INDICATOR_SCHEMA))
+        store.merge_dimension("dim_time", spark.createDataFrame([(int(year),)], "year INT"))
+        store.append_facts(facts)
     return facts
 
 
@@ -132,26 +127,26 @@ def star_incremental_load(spark: SparkSession, data_dir: str, target: str | None
     return store.read("fact_measurements")
 
 
-def export_scores(scores: DataFrame, path: str) -> DataFrame:
+def export_scores(scores: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write a sorted ranking as CSV and return the rows as written, in the same order.
 
-    The first part file begins with the only header line and the parts follow the
-    ranking, so joined in name order they are one valid CSV.  Quotes inside a
-    field are doubled.
+    The part files follow the ranking in name order, and each begins with the
+    header, as Spark's own reader expects.  ``single_file`` passes all rows
+    through one task to write one part.  Quotes inside a field are doubled.
     """
     at = "_at"
     kept = written(scores.withColumn(at, F.monotonically_increasing_id()))
     ordered = kept.orderBy(at).drop(at)
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    fields = [F.col(c).cast("string") for c in scores.columns]
-    header = scores.sparkSession.createDataFrame([tuple(scores.columns)], ordered.select(*fields).schema).coalesce(1)
-    header.union(ordered.select(*fields)).write.mode("overwrite").options(**options).csv(path)
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    parts = kept.coalesce(1).sortWithinPartitions(at).drop(at) if single_file else ordered
+    parts.write.mode("overwrite").options(**options).csv(path)
     return ordered
 
 
-def scores_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_export(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """The full ranking written as CSV under a new run folder; returns the rows."""
-    return export_scores(scoring.score_places(spark, data_dir), new_run_folder(spark, "scores_export") + "/qol_scores")
+    path = new_run_folder(spark, "scores_export") + "/qol_scores"
+    return export_scores(scoring.score_places(spark, data_dir), path, single_file)
 
 
 def run_pipeline(

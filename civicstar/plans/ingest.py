@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.operators.joins import first_per_key
-from civicstar.session import new_run_folder, reliable_checkpoint
+from civicstar.session import new_run_folder, written
 from civicstar.sources import exports, sheets, years
 from civicstar.star import DIM_INDICATOR_SCHEMA, Star, conform, read_table
 from civicstar.warehouse import StarStore
@@ -30,7 +29,7 @@ class ExportLoad:
 
     @classmethod
     def of(cls, sdmx_rows: DataFrame) -> "ExportLoad":
-        return cls(reliable_checkpoint(exports.observations(sdmx_rows)))
+        return cls(exports.without_repeats(written(exports.parsed_lines(sdmx_rows))))
 
     def facts(self) -> DataFrame:
         return exports.export_facts(self.obs)
@@ -55,8 +54,8 @@ class SheetLoad:
 
     @classmethod
     def of(cls, sheet_rows: DataFrame) -> "SheetLoad":
-        lines = reliable_checkpoint(sheets.sheet_lines(sheet_rows))
-        cells = reliable_checkpoint(sheets.sheet_cells(lines))
+        lines = written(sheets.sheet_lines(sheet_rows))
+        cells = written(sheets.sheet_cells(lines))
         return cls(lines, cells)
 
     def facts(self) -> DataFrame:
@@ -120,44 +119,53 @@ def load_star_into(store: StarStore, sdmx_rows: DataFrame, sheet_rows: DataFrame
 
 
 def load_exports_into(store: StarStore, sdmx_rows: DataFrame) -> DataFrame:
-    """Append one batch of exports: dimensions insert-if-absent first, then rejects and counts, facts last.
+    """Append one batch of exports as one load: new dimension rows, rejects, counts and facts.
 
-    The facts become visible together as the last step, so a load that stopped
-    before its end can be run again without doubling one; rejects and counts
-    may then be listed twice.  Returns the facts of this batch.
+    A load that stopped before its end leaves nothing that counts, so it can be
+    run again and gives what one clean run gives.  Returns the facts of this batch.
     """
     exp = ExportLoad.of(sdmx_rows)
-    store.merge_dimension("dim_geo", build_dim_geo_from(exp, None))
-    store.merge_dimension("dim_indicator", exp.dim_indicator())
-    store.merge_dimension("dim_time", build_dim_time_from(exp, None))
-    store.append("rejects", exp.rejects())
-    exports.load_counts(exp.obs).write.mode("append").parquet(f"{store.root}/load_counts")
-    store.append_facts(exp.facts())
+    append_exports(store, exp)
     return exp.facts()
 
 
+def append_exports(store: StarStore, exp: ExportLoad) -> None:
+    """Append parsed exports as one load."""
+    with store.load():
+        store.merge_dimension("dim_geo", build_dim_geo_from(exp, None))
+        store.merge_dimension("dim_indicator", exp.dim_indicator())
+        store.merge_dimension("dim_time", build_dim_time_from(exp, None))
+        store.append("rejects", exp.rejects())
+        store.append("load_counts", exports.load_counts(exp.obs))
+        store.append_facts(exp.facts())
+
+
 def load_sheets_into(store: StarStore, sheet_rows: DataFrame) -> DataFrame:
-    """Append workbook sheets: places, years and indicators insert-if-absent, then rejects, facts last."""
+    """Append workbook sheets as one load: places, years and indicators insert-if-absent, rejects and facts."""
     sh = SheetLoad.of(sheet_rows)
-    store.merge_dimension("dim_geo", build_dim_geo_from(None, sh))
-    store.merge_dimension("dim_indicator", sh.dim_indicator())
-    store.merge_dimension("dim_time", build_dim_time_from(None, sh))
-    store.append("rejects", sh.rejects())
-    store.append_facts(sh.facts())
+    with store.load():
+        store.merge_dimension("dim_geo", build_dim_geo_from(None, sh))
+        store.merge_dimension("dim_indicator", sh.dim_indicator())
+        store.merge_dimension("dim_time", build_dim_time_from(None, sh))
+        store.append("rejects", sh.rejects())
+        store.append_facts(sh.facts())
     return sh.facts()
 
 
+def load_melted_into(store: StarStore, melted: DataFrame) -> DataFrame:
+    """Append melted years-as-columns rows as one load: series become indicators, places and years insert-if-absent."""
+    melted = written(melted)
+    with store.load():
+        store.merge_dimension("dim_geo", exports.geo_rows(years.geo_candidates(melted)))
+        store.merge_dimension("dim_indicator", first_per_key(years.indicator_candidates(melted), "indicator_code", ["o_file", "o_row"]))
+        store.merge_dimension("dim_time", melted.select("year").distinct())
+        store.append_facts(years.years_facts(melted))
+    return melted
+
+
 def load_years_into(store: StarStore, extract: DataFrame) -> DataFrame:
-    """Append years-as-columns extracts: series become indicators, places and years insert-if-absent."""
-    melted = years.unpivot_years(years.with_row_order(extract)).persist(StorageLevel.MEMORY_AND_DISK)
-    geo = exports.geo_rows(years.geo_candidates(melted))
-    ind = first_per_key(years.indicator_candidates(melted), "indicator_code", ["o_file", "o_row"])
-    store.merge_dimension("dim_geo", geo)
-    store.merge_dimension("dim_indicator", ind)
-    store.merge_dimension("dim_time", melted.select("year").distinct())
-    facts = years.years_facts(melted)
-    store.append_facts(facts)
-    return facts
+    """Append years-as-columns extracts; returns their facts."""
+    return years.years_facts(load_melted_into(store, years.unpivot_years(years.with_row_order(extract))))
 
 
 def fresh_store(spark: SparkSession, job: str) -> StarStore:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.operators import panel
-from civicstar.operators.ranking import positions
+from civicstar.operators.ranking import positions, shared_ranks
 from civicstar.session import written
 from civicstar.star import Star, read_star
 
@@ -98,11 +98,10 @@ def ranks_per_window(star: Star, windows: list[tuple[int, int]], match: str = "p
     wide = written(panel.window_pivot(star, {str(i): w for i, w in enumerate(windows)}, match))
     filled = panel.fill_group_mean(wide, group=["window", "country_code"])
     scores = panel.scores_from_filled(filled, group=["window"]).withColumn("rounded", F.round("QoL_Score", 9))
-    placed = positions(scores, ["window"], [F.col("rounded").desc()])
-    ranks = placed.groupBy("window", "rounded").agg(F.min("position").alias("qol_rank"))
+    ranks = shared_ranks(scores, ["window"], "rounded", "qol_rank")
     found = F.struct(F.col("window").cast("int").alias("at"), F.struct("QoL_Score", "qol_rank").alias("score"))
     per_place = (
-        placed.join(ranks, ["window", "rounded"])
+        scores.join(ranks, ["window", "rounded"])
         .groupBy(*panel.PLACE_KEYS)
         .agg(F.map_from_entries(F.collect_list(found)).alias("scores"))
     )

@@ -1,11 +1,9 @@
 """Statistical CSV exports (linear SDMX layout), given as one row per data line.
 
 Input rows: ``file_path, row_no, header ARRAY<STRING>, cells ARRAY<STRING>``;
-every line carries its file's header.  Column roles are bound per line from
-that header with array expressions, so files of any number of layouts are
-handled in one pass with no join and nothing collected to the driver; only
-the de-duplication of twice-delivered lines shuffles, and it runs on the
-parsed rows.
+every line carries its file's header.  Column roles are bound once per distinct
+header and joined back on it, so files of any number of layouts are handled in
+one pass; only the search for lines delivered twice shuffles.
 """
 
 from __future__ import annotations
@@ -127,17 +125,15 @@ def _cells_at(positions: Column) -> Column:
     )
 
 
-def observations(rows: DataFrame, keep_header: bool = False) -> DataFrame:
-    """One observation per export line, with everything the star and its audits need.
+def parsed_lines(rows: DataFrame, keep_header: bool = False) -> DataFrame:
+    """One observation per delivered export line, with everything the star and its audits need.
 
     Columns: file_path, row_no, bindable, dataset_id, domain, geo_code, geo_name,
     year, period, indicator_code, label_text, unit, value, flag, reason (the reject
     reason, NULL for a line that is a fact or has a blank value), is_fact, and
     the header itself only with ``keep_header``.
 
-    Lines are parsed first and de-duplicated after: a line delivered twice is an
-    exact copy, so both parse alike, and the shuffle that drops the copy moves
-    the compact parsed row instead of the raw header and cells.
+    A line delivered twice is still there twice.
     """
     lines = with_roles(export_lines(rows))
     place = cell(F.col("place_pos"))
@@ -153,7 +149,7 @@ def observations(rows: DataFrame, keep_header: bool = False) -> DataFrame:
         F.col("dataset_id"),
         F.array_join(F.transform(_cells_at(F.col("dim_pos")), lambda c: F.concat(F.lit("_"), c)), ""),
     )
-    parsed = lines.select(
+    return lines.select(
         "file_path",
         "row_no",
         *(["header"] if keep_header else []),
@@ -179,7 +175,31 @@ def observations(rows: DataFrame, keep_header: bool = False) -> DataFrame:
         reason.alias("reason"),
         (reason.isNull() & ~is_blank(value_text)).alias("is_fact"),
     )
-    return parsed.dropDuplicates(["file_path", "row_no"])
+
+
+def observations(rows: DataFrame, keep_header: bool = False) -> DataFrame:
+    """One observation per export line.
+
+    Lines are parsed first and de-duplicated after: a line delivered twice is an
+    exact copy, so both parse alike, and the shuffle that drops the copy moves
+    the compact parsed row instead of the raw header and cells.
+    """
+    return parsed_lines(rows, keep_header).dropDuplicates(["file_path", "row_no"])
+
+
+def without_repeats(stored: DataFrame) -> DataFrame:
+    """``stored`` observations, read from files, with one copy of each line delivered several times.
+
+    Only the keys of lines are shuffled to find repeats.  Where a copy lies in the
+    files tells it from the others, and the few that are too many are left out
+    while reading.
+    """
+    at = F.struct("_metadata.file_path", "_metadata.row_index")
+    keys = stored.select("file_path", "row_no", at.alias("at"))
+    repeated = keys.groupBy("file_path", "row_no").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first")).where("n > 1")
+    same = (F.col("k.file_path").eqNullSafe(F.col("r.file_path"))) & (F.col("k.row_no").eqNullSafe(F.col("r.row_no")))
+    extra = keys.alias("k").join(broadcast_if_small(repeated).alias("r"), same).where(F.col("k.at") != F.col("r.first")).select("k.at")
+    return stored.withColumn("at", at).join(broadcast_if_small(extra), "at", "left_anti").drop("at")
 
 
 def export_facts(obs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstar.functions.text import country_of, parse_decimal
@@ -12,6 +12,9 @@ from civicstar.functions.text import country_of, parse_decimal
 ID_COLUMNS = ["file_path", "series_code", "series_name", "country_code", "country_name"]
 # A year column is named 'yr_' followed by the four-digit year.
 YEAR_COLUMN = re.compile(r"^yr_([0-9]{4})$")
+# Name of a downloaded extract, and its columns that describe a series.
+FILE_SUFFIX = "_Data.csv"
+FILE_COLUMNS = {"series_code": "Series Code", "series_name": "Series Name", "country_code": "Country Code", "country_name": "Country Name"}
 
 
 def year_columns(df: DataFrame) -> list[str]:
@@ -41,8 +44,33 @@ def unpivot_years(extract: DataFrame) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
-def years_facts(melted: DataFrame) -> DataFrame:
+def melt_rows(rows: DataFrame) -> DataFrame:
+    """``unpivot_years`` for files whose columns are known only at run time, given as rows of ``read_csv_lines``.
+
+    Each row is melted by its own file's header: a column whose name starts with
+    four digits, such as '2015 [YR2015]', holds that year.  Files not named
+    ``*_Data.csv`` give nothing.
+    """
+
+    def cell(name: str) -> Column:
+        at = F.array_position("header", name).cast("int")
+        return F.when(at > 0, F.get("cells", at - 1))
+
+    columns = F.filter(F.arrays_zip("header", "cells"), lambda column: column["header"].rlike("^[0-9]{4}"))
+    fields = [cell(name).alias(column) for column, name in FILE_COLUMNS.items()]
+    return (
+        rows.where(F.col("file_path").endswith(FILE_SUFFIX))
+        .select("file_path", *fields, F.col("row_no").alias("row_order"), F.explode(columns).alias("column"))
+        .where(F.trim("country_code") != "")
+        .select(*ID_COLUMNS, "row_order", F.substring("column.header", 1, 4).cast("int").alias("year"), parse_decimal(F.col("column.cells")).alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+
+
+def years_facts(melted: DataFrame, *kept: str) -> DataFrame:
+    """Facts of melted rows, after the columns in ``kept``."""
     return melted.select(
+        *kept,
         F.col("country_code").alias("geo_code"),
         "year",
         F.col("series_code").alias("indicator_code"),
@@ -75,4 +103,4 @@ def indicator_candidates(melted: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["unpivot_years", "years_facts", "geo_candidates", "indicator_candidates", "country_of"]
+__all__ = ["unpivot_years", "melt_rows", "years_facts", "geo_candidates", "indicator_candidates", "country_of"]

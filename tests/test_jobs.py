@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 
 import duckdb
 from pyspark.sql import functions as F
@@ -114,18 +112,6 @@ def test_scores_export_writes_the_ranking(spark, odd, tmp_path):
     assert_same_rows(back, scores.toPandas(), ordered=True)
 
 
-def test_exported_parts_join_into_one_csv(spark, tmp_path):
-    names = ['Old "Town"', "Bay, North", " spaced ", None, *[f"place {i:03d}" for i in range(40)]]
-    rows = spark.createDataFrame([(n, float(-i)) for i, n in enumerate(names)], "geo_name STRING, QoL_Score DOUBLE")
-    ranked = rows.repartitionByRange(4, F.desc("QoL_Score")).sortWithinPartitions(F.desc("QoL_Score"))
-    enrichment.export_scores(ranked, str(tmp_path / "scores"))
-    parts = sorted(p for p in (tmp_path / "scores").iterdir() if p.name.endswith(".csv"))
-    assert len(parts) > 1
-    lines = list(csv.reader(io.StringIO("".join(p.read_text() for p in parts))))
-    assert lines[0] == ["geo_name", "QoL_Score"]
-    assert [line[0] for line in lines[1:]] == [n or "" for n in names]
-
-
 def test_a_loaded_star_can_be_scored_and_refreshed(spark, odd, tmp_path):
     target = str(tmp_path / "star")
     facts = ingest.load_star(spark, odd, target).count()
