@@ -13,7 +13,9 @@ rule to work well; every task packs its own sequences, longest pieces first.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,18 +30,27 @@ SEQUENCE_LENGTH = 1024
 END_ID = 2
 PIECES_PER_TASK = 20_000
 #: Distinct chunks of text whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 1_500_000
 
 # How the byte-level vocabulary splits text before merging bytes.
 CHUNKS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers up to U+00FF, and the texts that hold nothing else but signs and common white space.
+LATIN_LETTERS = r"A-Za-zªµºÀ-ÖØ-öø-ÿ"
+LATIN_NUMBERS = r"0-9²³¹¼½¾"
+_LATIN_TEXT = re.compile(r"[\t-\r -~¡-ÿ]*+")
+
+
+def _is_latin(text: str) -> bool:
+    return _LATIN_TEXT.fullmatch(text) is not None
+
 
 class ChunkEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
     Merges never cross the chunks a text is split into, and chunks repeat a
-    lot, so each distinct one is encoded once and remembered.  Names of special
-    tokens inside a text are ordinary text.
+    lot, so each distinct one is encoded once and remembered.  A text that holds
+    the name of a special token, which has an id of its own, is encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -47,20 +58,46 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.split = regex.compile(CHUNKS).findall
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.split_any = regex.compile(CHUNKS).findall
+        self.split_latin = re.compile(CHUNKS.replace(r"\p{L}+", f"[{LATIN_LETTERS}]+").replace(r"\p{N}+", f"[{LATIN_NUMBERS}]+").replace(r"\p{L}\p{N}", LATIN_LETTERS + LATIN_NUMBERS)).findall
         self.known: dict[str, bytes] = {}
 
+    def ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a text, and the number of the chunk that each belongs to."""
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        return np.array(found.ids, "<u4"), np.array(found.word_ids, float)
+
+    def learn(self, chunks: list[str]) -> None:
+        # Words with a space in front stay apart when joined, so that many are encoded in one call.
+        words = [c for c in chunks if c[0] == " " and c[1:].isalpha()]
+        for start in range(0, len(words), 1000):
+            part = words[start : start + 1000]
+            ids, chunk = self.ids("".join(part))
+            cuts = np.searchsorted(chunk, np.arange(len(part) + 1)) * 4
+            data = ids.tobytes()
+            self.known.update((word, data[a:b]) for word, a, b in zip(part, cuts.tolist(), cuts[1:].tolist()))
+        for chunk in chunks:
+            if chunk not in self.known:
+                self.known[chunk] = self.ids(chunk)[0].tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [self.split(text) for text in texts]
+        whole = [any(name in text for name in self.special) for text in texts]
+        chunks = [[] if special else self.split(text) for text, special in zip(texts, whole)]
+        distinct = set(chain.from_iterable(chunks))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({c for of_text in chunks for c in of_text if c not in self.known})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in chunks]
+        self.learn([c for c in distinct if c not in self.known])
+        # Looking up every chunk in a table of this batch alone is faster than in all that is known.
+        here = {c: self.known[c] for c in distinct}
+        return [
+            self.ids(text)[0].tobytes() if special else b"".join(map(here.__getitem__, of_text))
+            for text, special, of_text in zip(texts, whole, chunks)
+        ]
+
+    def split(self, text: str) -> list[str]:
+        """The chunks of a text; the plain pattern is faster and holds for common characters."""
+        return self.split_latin(text) if _is_latin(text) else self.split_any(text)
 
 
 _encoders: dict[str, ChunkEncoder] = {}

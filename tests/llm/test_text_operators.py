@@ -163,6 +163,7 @@ def test_packing_restores_every_document(spark):
     from tokenizers import Tokenizer
 
     texts = [_prose(i, n) for i, n in enumerate([3, 900, 40, 2500, 0, 300, 300])] + ["tabs\t\n  and  漢字 don't 12345", None]
+    texts += ["one <|endoftext|>two<|endoftext|> <|endoftext|", "x²½ ªº \u00a0é\u0301 ßΣσς İi ǅ\u2028", " a b ª ²"]
     pieces = packing.pack(packing.tokenize(_docs(spark, texts), TOKENIZER), 1).toPandas()
     tokenizer = Tokenizer.from_file(TOKENIZER)
     for doc_id, rows in pieces.sort_values("piece").groupby("doc_id"):
