@@ -318,11 +318,12 @@ def test_runs_of_ids_are_remembered(spark):
 
 def test_word_scores_are_smoothed_frequencies(spark):
     docs = _docs(spark, ["The cat", "the dog the", None])
+    docs = docs.union(docs.where("doc_id = 1"))
     rows = attention_lm.score_texts(docs, F.col("doc_id") == 1, TOKENIZER).orderBy("doc_id").collect()
     total = 4 + 0.1 * (3 + 1)
     p = lambda *counts: sum(np.log10((c + 0.1) / total) for c in counts)
-    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(3, 3, 4), (4, 3, 4), (1, 1, 4)]
-    assert np.allclose([r.base_score for r in rows], [p(1, 1, 2), p(1, 0, 1, 2), p(2)])
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(3, 3, 4), (4, 3, 4), (4, 3, 4), (1, 1, 4)]
+    assert np.allclose([r.base_score for r in rows], [p(1, 1, 2), p(1, 0, 1, 2), p(1, 0, 1, 2), p(2)])
 
 
 def test_context_of_ids_stays_within_their_text():
