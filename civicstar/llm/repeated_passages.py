@@ -11,26 +11,39 @@ sorts out a sample of them first:
 2. Sampled suffixes get names that are equal when they begin alike: triples of
    bytes are named, then triples of those names, and so on.  Names are
    hashes, so that texts are named apart from each other, and repeats only need
-   equal names next to each other, not the order among different ones.
-3. Equal strings share a sampled name.  So only the starts before a sample whose
-   name repeats are merged in: all at once where everything around the sample
-   repeats, else, at the edges of repeated passages, string by string.
+   equal names next to each other in sorted order, not the order among different ones.
+3. Equal strings share a sampled name.  So only the strings that hold a sample
+   whose name repeats are named and sorted in turn.
+
+Texts are stored once, in chunks, and do not move again.  Each chunk sends its
+distinct names, packed, to the tasks that sort them, and gets back one bit per
+name: whether another chunk has it too.  A name that is everywhere thus costs one
+number per chunk.  Of exact copies only the first sends names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.llm.shingling import mix
-from civicstar.session import share_package, written
+from civicstar.session import checkpoint_dir, share_package, written
 
 LENGTH = 400
+#: Bytes of text in a chunk, at least and at most; a longer text is a chunk of its own.
+CHUNK_BYTES = 1_000_000, 16_000_000
+#: Bytes of a text that are named at once.
+PIECE_BYTES = 1_000_000
+#: Names that one task sorts, about.
+NAMES_PER_TASK = 16_000_000
 
 _A, _B, _C = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0xD1342543DE82EF95)
 
@@ -59,124 +72,133 @@ def _triple(x: np.ndarray, y: np.ndarray, z: np.ndarray) -> np.ndarray:
     return (found ^ (found >> np.uint64(32))) * _A
 
 
-def names_of_triples(data: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+def names_of_triples(data: np.ndarray, length: int, seed: int = 0) -> tuple[np.ndarray, int]:
     """Names of the strings at every position, and their size: the largest power of three up to ``length``."""
-    names, size = mix(data.astype(np.uint64) + np.uint64(1)), 1
+    names, size = mix(data.astype(np.uint64) + np.uint64(1 + 256 * seed)), 1
     while 3 * size <= length:
         names = _triple(names[: -2 * size], names[size:-size], names[2 * size :])
         size *= 3
     return names, size
 
 
-def string_names(names: np.ndarray, size: int, starts: np.ndarray, length: int) -> np.ndarray:
-    """Names of the strings of ``length`` bytes at ``starts``, from three overlapping ones of ``size`` bytes."""
-    found = _triple(names[starts], names[starts + (length - size) // 2], names[starts + length - size])
+def string_names(data: np.ndarray, starts: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+    """Names of the strings of ``length`` bytes at the sorted ``starts``, each from three overlapping shorter ones."""
+    found = np.empty(len(starts), np.uint64)
+    for begin in range(0, len(data), PIECE_BYTES):
+        a, b = np.searchsorted(starts, [begin, begin + PIECE_BYTES])
+        if a < b:
+            names, size = names_of_triples(data[begin : begin + PIECE_BYTES + length - 1], length, seed)
+            at = starts[a:b] - begin
+            found[a:b] = _triple(names[at], names[at + (length - size) // 2], names[at + length - size])
     return found ^ (found >> np.uint64(29))
 
 
-def _bytes(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Overlapping or touching ranges joined, as rows of start and end; ``starts`` and ``ends`` are sorted."""
+    new = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return np.stack([starts[np.append(0, new)], ends[np.append(new, len(starts)) - 1]], axis=1) if len(starts) else np.zeros((0, 2), np.int64)
 
 
-def _rows(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
-    for i in range(batch.num_rows):
-        values = [batch[name][i] for name in names]
-        yield tuple(v.values.to_numpy() if isinstance(v, pa.ListScalar) and v.is_valid else v.as_py() for v in values)
+class _Names:
+    """The distinct names of a chunk, dealt to the tasks that sort them."""
 
+    def __init__(self, names: list[np.ndarray], tasks: list[np.ndarray]):
+        every = np.concatenate([np.zeros(0, np.uint64), *names])
+        distinct, first, self.place, times = np.unique(every, return_index=True, return_inverse=True, return_counts=True)
+        task = np.concatenate([np.zeros(0, np.int64), *tasks])[first]
+        self.order = np.argsort(task, kind="stable")
+        self.tasks, self.begin = np.unique(task[self.order], return_index=True)
+        self.distinct, self.here = distinct, times > 1
 
-def _map(rows: DataFrame, names: list[str], each, schema: str) -> DataFrame:
-    """Apply ``each`` to the named values of every row; it returns lists of columns for the output rows."""
-    share_package(rows.sparkSession)
+    def packed(self, chunk: int, kind: type) -> pa.Table:
+        """One row per task: the low bits of its names, as many as ``kind`` has."""
+        values = self.distinct[self.order].astype(kind)
+        ends = np.append(self.begin, len(values)).astype(np.int32) * np.int32(values.itemsize)
+        names = pa.Array.from_buffers(pa.binary(), len(self.tasks), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+        return pa.table({"task": self.tasks, "chunk": np.full(len(self.tasks), chunk), "names": names})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, size = [], 0
-            for values in _rows(batch, names):
-                part = each(*values)
-                parts.append(part)
-                size += len(part[0])
-                if size > 200_000:
-                    yield _batch(parts, schema)
-                    parts, size = [], 0
-            if parts:
-                yield _batch(parts, schema)
+    def repeated(self, answers: dict[int, bytes]) -> np.ndarray:
+        """For every name given, whether it occurs again in this chunk or, by the tasks' answers, in another."""
+        found, ends = self.here.copy(), np.append(self.begin, len(self.order))
+        for i, task in enumerate(self.tasks.tolist()):
+            bits = np.unpackbits(np.frombuffer(answers[task], np.uint8), count=ends[i + 1] - ends[i])
+            found[self.order[ends[i] : ends[i + 1]]] |= bits.astype(bool)
+        return found[self.place]
 
-    return rows.select(*names).mapInArrow(run, schema)
 
+def _answers(packed: DataFrame, kind: type) -> DataFrame:
+    """For each chunk and task, one bit per name: whether another chunk sent the same."""
 
-def _batch(parts: list, schema: str) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
+    def compare(group: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(names.as_buffer(), kind) for names in group["names"]]
+        values = np.concatenate(parts)
+        order = np.argsort(values, kind="stable")
+        beside = values[order[1:]] == values[order[:-1]]
+        found = np.zeros(len(values), bool)
+        found[order[1:][beside]] = True
+        found[order[:-1][beside]] = True
+        bits = [np.packbits(part).tobytes() for part in np.split(found, np.cumsum([len(part) for part in parts])[:-1])]
+        return pa.table({"chunk": group["chunk"], "kind": ["answer"] * len(bits), "number": group["task"], "data": pa.array(bits, pa.binary())})
 
+    return written(packed.groupBy("task").applyInArrow(compare, _NOTES))
 
-def _spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """Overlapping or touching ranges joined."""
-    if not len(starts):
-        return []
-    order = np.argsort(starts, kind="stable")
-    starts, reached = starts[order], np.maximum.accumulate(ends[order])
-    new = np.flatnonzero(starts[1:] > reached[:-1]) + 1
-    return list(zip(starts[np.append(0, new)].tolist(), reached[np.append(new, len(starts)) - 1].tolist()))
 
+# What is known about a chunk: answers by task, and facts about single texts by their number.
+_NOTES = "chunk bigint, kind string, number bigint, data binary"
 
-def _repeated(strings: DataFrame, name: str, at: str) -> DataFrame:
-    """The rows whose ``name`` another row has too, found next to each other in one sorted order."""
-    order = Window.partitionBy(name).orderBy("row", at)
-    beside = F.coalesce(F.lag(at).over(order), F.lead(at).over(order))
-    return strings.withColumn("beside", beside).where("beside IS NOT NULL").drop("beside")
 
+def _per_chunk(texts: DataFrame, notes: DataFrame, each: Callable[[pa.Table, dict], pa.Table], schema: str) -> DataFrame:
+    """Apply ``each`` to every chunk of texts and its notes by kind and number; only the notes are shuffled."""
 
-def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row``, ``start`` and ``end`` of byte ranges made of repeated strings; ``texts`` has a unique ``row`` and ``text``.
+    def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        by_kind = {"copy": {}, "first": {}, "starts": {}, "answer": {}}
+        for kind, number, data in zip(*[found[c].to_pylist() for c in ("kind", "number", "data")]):
+            by_kind[kind][number] = data
+        return each(chunk, by_kind)
 
-    No text is shorter than ``length`` bytes.  The ranges of a text may overlap.
-    """
-    period, residues = difference_cover(length * 3 // 5)
-    depth = length - period + 1
+    return texts.groupBy("chunk").cogroup(notes.groupBy("chunk")).applyInArrow(run, schema)
 
-    def samples(row: int, text: str) -> list[np.ndarray]:
-        """The sampled positions of a text and the names of their first ``depth`` bytes."""
-        data = np.frombuffer(_bytes(text), np.uint8)
-        at = (np.arange(0, len(data), period)[:, None] + residues).ravel()
-        at = at[at <= len(data) - depth]
-        return [np.full(len(at), row), at, string_names(*names_of_triples(data, depth), at, depth).astype(np.int64)]
-
-    def surroundings(row: int, text: str, at: np.ndarray) -> list[np.ndarray]:
-        """For each sample the starts of all strings that meet there, its name, and a name for all they cover."""
-        data = np.frombuffer(_bytes(text), np.uint8)
-        low, high = np.maximum(at - period + 1, 0), np.minimum(at, len(data) - length)
-        names = names_of_triples(data, length)
-        place = ((at - low) * 2 * period + (at - high)).astype(np.uint64)
-        whole = mix(_triple(string_names(*names, low, length), string_names(*names, high, length), place))
-        name = string_names(*names_of_triples(data, depth), at, depth)
-        return [np.full(len(at), row), low, high, name.astype(np.int64), whole.astype(np.int64)]
-
-    def strings(row: int, text: str, low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
-        """Each start within the given ranges once, and its string's name."""
-        data = np.frombuffer(_bytes(text), np.uint8)
-        change = np.bincount(low, minlength=len(data) + 1) - np.bincount(high + 1, minlength=len(data) + 1)
-        starts = np.flatnonzero(np.cumsum(change) > 0)
-        return [np.full(len(starts), row), starts, string_names(*names_of_triples(data, length), starts, length).astype(np.int64)]
-
-    # A text has many names, so no name holds many of all samples: sorting them once is enough, without a join.
-    sampled = _map(texts, ["row", "text"], samples, "row bigint, at bigint, name bigint")
-    per_text = _repeated(sampled, "name", "at").groupBy("row").agg(F.collect_list("at").alias("at"))
-    around = written(
-        _map(texts.join(per_text, "row"), ["row", "text", "at"], surroundings, "row bigint, low bigint, high bigint, name bigint, whole bigint")
-    )
-    # Samples with equal surroundings are alike throughout, so one of them stands for all in what follows.
-    distinct = written(
-        around.groupBy("name", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "low", "high")).alias("example"))
-    )
-    mixed = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("name")
-    edges = distinct.join(mixed, "name").select("example.*").groupBy("row").agg(
-        F.collect_list("low").alias("low"), F.collect_list("high").alias("high")
-    )
-    single = _map(texts.join(edges, "row"), ["row", "text", "low", "high"], strings, "row bigint, start bigint, string bigint")
-    alike = around.join(distinct.where("n > 1").select("name", "whole"), ["name", "whole"], "left_semi")
-    return alike.select("row", F.col("low").alias("start"), (F.col("high") + length).alias("end")).union(
-        _repeated(single, "string", "start").select("row", "start", (F.col("start") + length).alias("end"))
+
+def _in_chunks(docs: DataFrame, total: int) -> DataFrame:
+    """``docs`` (doc, text) stored in buckets by ``chunk``, with a ``number`` for each text that is unique in its chunk."""
+    spark = docs.sparkSession
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+    size = min(max(total // (8 * buckets), CHUNK_BYTES[0]), CHUNK_BYTES[1])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, rows, done = TaskContext.get().partitionId() << 32, 0, 0
+        for batch in batches:
+            reached = done + np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
+            chunk, numbers = first + reached // size, np.arange(rows, rows + batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(chunk), pa.array(numbers), *batch.columns], ["chunk", "number", "doc", "text"])
+            rows, done = rows + batch.num_rows, int(reached[-1]) if len(reached) else done
+
+    name = f"chunks_{uuid.uuid4().hex}"
+    numbered = docs.mapInArrow(number, f"chunk bigint, number bigint, doc {docs.schema['doc'].dataType.simpleString()}, text string")
+    numbered.write.bucketBy(buckets, "chunk").sortBy("chunk").options(
+        path=f"{checkpoint_dir(spark)}/tables/{name}", compression="zstd"
+    ).saveAsTable(name)
+    stored = spark.table(name)
+    # The files stay; only the catalogue forgets the name.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _copies(texts: DataFrame, length: int) -> DataFrame:
+    """Notes on texts that equal another one whole: ``first`` for one of each group, ``copy`` for the others."""
+    ids = written(
+        texts.where(F.octet_length("text") >= length).select("chunk", "number", F.unhex(F.sha2("text", 256)).alias("content"))
     )
+    at = F.struct("chunk", "number")
+    groups = ids.groupBy("content").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    kind = F.when(at == F.col("first"), "first").otherwise("copy")
+    return written(ids.join(groups, "content").select("chunk", kind.alias("kind"), "number", F.lit(None).cast("binary").alias("data")))
+
+
+def _arrays(chunk: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Number and bytes of every text."""
+    for number, text in zip(chunk["number"].to_pylist(), chunk["text"]):
+        yield number, np.frombuffer(text.as_buffer(), np.uint8)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -187,37 +209,98 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts, and texts shorter than ``length`` bytes (at least 64), stay whole.
     Repeated rows are copies of each other, so all of them lose their repeated
     strings.  A cut can fall inside a character of several bytes.
+
+    Strings count as equal when 64 bits of one hash and the sorting task, chosen by
+    another hash, agree: some ten false matches are to be expected in 100 TB.
     """
-    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
-    texts = written(
-        docs.select(others.alias("doc"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
-            "row", F.monotonically_increasing_id()
+    share_package(docs.sparkSession)
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("doc")
+    texts = docs.select(others, F.coalesce("text", F.lit("")).alias("text"))
+    total = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("bigint")), F.lit(0))).first()[0]
+    stored = _in_chunks(texts, total)
+    kind = stored.schema["doc"].dataType.simpleString()
+    plain = stored.select("chunk", "number", "text")
+    copies = _copies(stored, length)
+
+    period, residues = difference_cover(length * 3 // 5)
+    depth = length - period + 1
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample_tasks = max(least, total * len(residues) // period // NAMES_PER_TASK)
+    string_tasks = max(least, total // NAMES_PER_TASK)
+
+    def sampled(chunk: pa.Table, notes: dict) -> tuple[list, _Names]:
+        """Number, size and sampled positions of the texts that are no copies, and the names of the samples."""
+        places, names = [], []
+        for number, data in _arrays(chunk):
+            if len(data) >= length and number not in notes["copy"]:
+                at = (np.arange(0, len(data), period)[:, None] + residues).ravel()
+                at = at[at <= len(data) - depth]
+                places.append((number, len(data), at))
+                names.append(string_names(data, at, depth))
+        return places, _Names(names, [(n >> np.uint64(32)).astype(np.int64) % sample_tasks for n in names])
+
+    def send_samples(chunk: pa.Table, notes: dict) -> pa.Table:
+        # Half a name is enough here: a false match only adds strings to compare.
+        return sampled(chunk, notes)[1].packed(chunk["chunk"][0].as_py(), np.uint32)
+
+    def find_starts(chunk: pa.Table, notes: dict) -> pa.Table:
+        """The ranges of starts of all strings that hold a repeated sample."""
+        places, names = sampled(chunk, notes)
+        repeated, done, found = names.repeated(notes["answer"]), 0, {}
+        for number, size, at in places:
+            hit = at[repeated[done : done + len(at)]]
+            done += len(at)
+            if len(hit):
+                found[number] = _spans(np.maximum(hit - period + 1, 0), np.minimum(hit, size - length) + 1).tobytes()
+        n = len(found)
+        columns = [[chunk["chunk"][0].as_py()] * n if n else [], ["starts"] * n, list(found), list(found.values())]
+        kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["chunk", "kind", "number", "data"])
+
+    def strings(chunk: pa.Table, notes: dict) -> tuple[list, _Names]:
+        """Number and starts for the texts that have strings to compare, and the strings' names."""
+        places, names, tasks = [], [], []
+        for number, data in _arrays(chunk):
+            if number in notes["starts"]:
+                ranges = np.frombuffer(notes["starts"][number], np.int64).reshape(-1, 2)
+                starts = np.concatenate([np.arange(a, b) for a, b in ranges])
+                places.append((number, starts))
+                names.append(string_names(data, starts, length))
+                tasks.append((string_names(data, starts, length, seed=1) >> np.uint64(8)).astype(np.int64) % string_tasks)
+        return places, _Names(names, tasks)
+
+    def send_strings(chunk: pa.Table, notes: dict) -> pa.Table:
+        return strings(chunk, notes)[1].packed(chunk["chunk"][0].as_py(), np.uint64)
+
+    def cut(chunk: pa.Table, notes: dict) -> pa.Table:
+        places, names = strings(chunk, notes)
+        repeated, done, spans = names.repeated(notes["answer"]), 0, {}
+        for number, starts in places:
+            hit = starts[repeated[done : done + len(starts)]]
+            done += len(starts)
+            spans[number] = _spans(hit, hit + length).tolist()
+        removed, runs, kept = [], [], []
+        for number, data in _arrays(chunk):
+            whole = number in notes["copy"] or number in notes["first"]
+            found, at, parts = [[0, len(data)]] if whole else spans.get(number, []), 0, []
+            for start, end in found:
+                parts.append(data[at:start])
+                at = end
+            removed.append(sum(end - start for start, end in found))
+            runs.append(len(found))
+            kept.append(b"".join([*parts, data[at:]]))
+        return pa.table(
+            [chunk["doc"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+            ["doc", "n_removed", "n_spans", "kept"],
         )
-    )
-    long_enough = texts.where(F.octet_length("text") >= length).select("row", "text")
-    ranges = repeated_ranges(long_enough, length).groupBy("row", "start").agg(F.max("end").alias("end"))
-    per_text = ranges.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            removed, spans, kept = [], [], []
-            for text, starts, ends in _rows(batch, ["text", "starts", "ends"]):
-                data, found, at, parts = _bytes(text), [] if starts is None else _spans(starts, ends), 0, []
-                for start, end in found:
-                    parts.append(data[at:start])
-                    at = end
-                removed.append(sum(end - start for start, end in found))
-                spans.append(len(found))
-                kept.append(b"".join([*parts, data[at:]]))
-            columns = [batch["doc"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "n_removed", "n_spans", "kept"])
-
-    kind = texts.schema["doc"].dataType.simpleString()
-    return (
-        texts.join(per_text, "row", "left")
-        .mapInArrow(cut, f"doc {kind}, n_removed bigint, n_spans bigint, kept binary")
-        .withColumn("n_bytes", F.length("kept") + F.col("n_removed"))
-    )
+    packed = "task bigint, chunk bigint, names binary"
+    alike = _answers(_per_chunk(plain, copies, send_samples, packed), np.uint32)
+    ranges = written(_per_chunk(plain, copies.union(alike), find_starts, _NOTES))
+    equal = _answers(_per_chunk(plain, ranges, send_strings, packed), np.uint64)
+    return _per_chunk(
+        stored, copies.union(ranges).union(equal), cut, f"doc {kind}, n_removed bigint, n_spans bigint, kept binary"
+    ).withColumn("n_bytes", F.length("kept") + F.col("n_removed"))
 
 
 def without_repeats(docs: DataFrame, length: int) -> DataFrame:
