@@ -162,10 +162,12 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is kept, with all their columns."""
-    stats = statistics(F.col(text))
-    model = fit(docs.select(stats.alias("stats")))
-    return docs.filter(F.coalesce(F.element_at(F.transform(F.array(stats), lambda s: kept(s, model)), 1), F.lit(False)))
+    """The rows of ``docs`` whose text is kept, with all their columns.
+
+    Rows are stored once beside their statistics, which cost far more to compute than to read.
+    """
+    table = written(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), statistics(F.col(text)).alias("stats")))
+    return table.where(kept(F.col("stats"), fit(table))).select("doc.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
