@@ -135,6 +135,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, by_count: bo
     return written(pairs.join(a, "a").join(b, "b").mapInArrow(similar, "a bigint, b bigint"))
 
 
+def distinct_elements(texts: pa.Array, by_count: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shingles once, and the place of the text that has them; only the hashes of one slice are held whole."""
+    elements, owners = [], []
+    for start, stop in slices(texts):
+        found, counts = shingle_hashes(texts.slice(start, stop - start))
+        owner = np.repeat(np.arange(start, stop), counts)
+        if by_count:
+            found = occurrence_elements(found, owner)
+        order = np.lexsort((found, owner))
+        found, owner = found[order], owner[order]
+        new = np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))
+        elements.append(found[new])
+        owners.append(owner[new])
+    return np.concatenate(elements), np.concatenate(owners)
+
+
 def similar_sets(elements: np.ndarray, owner: np.ndarray, n_sets: int, threshold: float) -> np.ndarray:
     """Which sets are similar enough, as a symmetric matrix; each element is given once per set that has it."""
     sizes = np.bincount(owner, minlength=n_sets)
@@ -161,19 +177,11 @@ def _linked_in_blocks(apart: DataFrame, texts: DataFrame, threshold: float, by_c
     """Links that join the similar members (bucket, id, component) of each bucket, found in every two blocks of it."""
 
     def compare(group: pa.Table) -> pa.Table:
-        elements, counts = shingle_hashes(group["text"].combine_chunks())
-        owner = np.repeat(np.arange(len(counts)), counts)
-        if by_count:
-            elements = occurrence_elements(elements, owner)
-        else:
-            order = np.lexsort((elements, owner))
-            elements, owner = elements[order], owner[order]
-            new = np.append(True, (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1]))
-            elements, owner = elements[new], owner[new]
-        similar = similar_sets(elements, owner, len(counts), threshold)
+        elements, owner = distinct_elements(group["text"].combine_chunks(), by_count)
+        similar = similar_sets(elements, owner, group.num_rows, threshold)
         np.fill_diagonal(similar, True)
         # Every member takes the first member it is linked to, by any number of steps, as its partner.
-        first = np.arange(len(counts))
+        first = np.arange(group.num_rows)
         while True:
             reached = np.where(similar, first, len(first)).min(axis=1)
             if (reached == first).all():
