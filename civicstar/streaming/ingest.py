@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.functions.text import base_name
+from civicstar.functions.text import DIGITS_PATTERN, base_name
 from civicstar.session import new_run_folder
 from civicstar.sources import exports, responses
 from civicstar.star import FACT_SCHEMA, conform, read_star, table_path
@@ -89,6 +89,32 @@ def stream_latest_aqi(stream: DataFrame, target: str, checkpoint: str) -> None:
     _run(stream.sparkSession, latest.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
+def stream_daily_aqi(stream: DataFrame, target: str, checkpoint: str, patience: str = "2 days") -> None:
+    """Add up air-quality readings per query name and day as responses arrive.
+
+    Each batch writes its own sums under ``target``/sums, and the newest stamp it
+    saw under ``target``/newest; nothing is kept in memory from one batch to the next.  A day
+    is closed once an earlier batch held a response stamped more than ``patience``
+    after the day's end.  Readings of closed days count as well, and are also
+    listed under ``target``/late.
+    """
+    spark = stream.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        responses.daily_sums(batch).write.mode("overwrite").parquet(f"{target}/sums/batch={batch_id}")
+        batch.agg(F.max("fetched_at").alias("newest")).write.mode("overwrite").parquet(f"{target}/newest/batch={batch_id}")
+        # A batch that is run again after a stop sees the same earlier batches, so it finds the same readings late.
+        earlier = spark.read.schema("newest TIMESTAMP, batch BIGINT").parquet(f"{target}/newest").where(F.col("batch") < batch_id)
+        newest = earlier.agg(F.unix_micros(F.max("newest"))).first()[0]
+        day = responses.utc_day(F.col("fetched_at"))
+        end = (F.unix_date(day) + 1).cast("bigint") * 86_400_000_000
+        closed = F.timestamp_micros(end) + F.expr(f"INTERVAL {patience}") < F.timestamp_micros(F.lit(newest).cast("bigint"))
+        late = responses.aqi_readings(batch).where(F.col("aqi_text").rlike(DIGITS_PATTERN) & closed)
+        late.withColumn("day", day).write.mode("overwrite").parquet(f"{target}/late/batch={batch_id}")
+
+    _run(spark, stream.writeStream.foreachBatch(write_batch), checkpoint)
+
+
 def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
     """All finished batch folders under ``target``."""
     return spark.read.schema(schema).parquet(target)
@@ -120,3 +146,17 @@ def aqi_stream_ingest(
     latest = responses.latest_per_key(landed.select("query_name", "response_id", "fetched_at", "body", "service"), ["query_name"])
     dim_geo = read_star(spark, data_dir).dim_geo
     return responses.aqi_facts(responses.aqi_lookup(dim_geo, latest), year)
+
+
+def aqi_daily_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Mean air quality of each place and day from a stream of stored responses, late ones included.
+
+    Sums, late readings and progress are kept in ``target``, by default a new
+    folder; a later call with the same one reads only what has landed since.
+    """
+    run = target or new_run_folder(spark, "aqi_daily_stream")
+    stream_daily_aqi(landing_stream(spark, table_path(data_dir, "api_responses")), run, f"{run}/_checkpoint")
+    sums = read_batches(spark, f"{run}/sums", "query_name STRING, day DATE, s DOUBLE, n BIGINT")
+    return responses.place_days(read_star(spark, data_dir).dim_geo, sums).select(
+        "geo_code", "day", (F.col("s") / F.col("n")).alias("value"), F.col("n").alias("readings")
+    )
