@@ -27,7 +27,7 @@ def test_late_readings_count_and_are_listed(spark, tmp_path):
     for name, column in (("dim_time", "year INT"), ("dim_indicator", "indicator_code STRING, indicator_name STRING, dataset_name STRING, unit STRING, domain STRING"),
                          ("fact_measurements", "geo_code STRING, year INT, indicator_code STRING, value DOUBLE, flag STRING")):
         spark.createDataFrame([], column).write.parquet(f"{data}/{name}.parquet")
-    land(spark, data, [("Arland", "2024-01-01 23:59:59", "10"), ("Arland", "2024-01-04 00:00:00", "30"), ("Arland", "2024-01-04 01:00:00", '"-"')])
+    land(spark, data, [("Arland", "2024-01-01 23:59:59", "10"), ("Arland", "2024-01-04 00:00:00", "30"), ("Arland", "2024-01-03 01:00:00", '"-"')])
     ingest.aqi_daily_stream(spark, data, target)
     # The first day ended exactly two days before the newest response, so it is still open.
     land(spark, data, [("Arland", "2024-01-01 08:00:00", "20"), ("Arland", "2024-01-05 00:00:01", "50")])
