@@ -79,9 +79,9 @@ class TemplateIndex:
             held = np.isin(self.sets[template], shingles[begin : min(begin + 2 ** (size + 1), int(ends[owner]))])
             if held.mean() >= CONTAINMENT:
                 first = begin - int(ends[owner] - counts[owner])
-                matches.append((owner, -float(held.mean()), template, first, frozenset(self.sets[template][held].tolist())))
+                matches.append((owner, -int(held.sum()), -float(held.mean()), template, first, frozenset(self.sets[template][held].tolist())))
         found, fuller = [], {}
-        for owner, share, template, first, held in sorted(matches, key=lambda m: m[:4]):
+        for owner, _, share, template, first, held in sorted(matches, key=lambda m: m[:5]):
             if share == -1.0 or not held <= fuller.get(owner, frozenset()):
                 fuller[owner] = fuller.get(owner, frozenset()) | held
                 found.append((owner, template, first, -share))

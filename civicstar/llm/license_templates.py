@@ -9,6 +9,13 @@ _GNU = (
     "License as published by the Free Software Foundation{comma} either version {version} of the License, or (at your "
     "option) any later version."
 )
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. {third}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+)
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -63,16 +70,29 @@ TEMPLATES = [
     ("LGPL-2.1", _gnu("2.1", "Lesser General Public", "library")),
     ("LGPL-2.0", _gnu("2", "Library General Public", "library")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-2-Clause", _BSD.format(third="")),
     (
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+        _BSD.format(
+            third="Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+            "promote products derived from this software without specific prior written permission. "
+        ),
     ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    # Headings of the full licence texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1."),
 ]
 for _kind, _name in _CREATIVE_COMMONS.items():
     for _version, _port in _PORTS.items():

@@ -205,6 +205,49 @@ def test_license_notices_are_told_apart(spark):
     assert sorted(map(tuple, found)) == [(0, "GPL-3.0"), (1, "MIT")]
 
 
+def test_licence_texts_have_their_own_names(spark):
+    kept = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    copied = (
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution."
+    )
+    names = "Neither the name of the {} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    closing = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
+    texts = {
+        f"{opening} {kept} {copied} {closing}": "BSD-2-Clause",
+        f"{opening}\n\n1. {kept}\n\n2. {copied}\n\n{closing}": "BSD-2-Clause",
+        f"{opening} {kept} {copied} {names.format('copyright holder')} {closing}": "BSD-3-Clause",
+        f"{opening}\n1. {kept}\n2. {copied}\n3. {names.format('copyright holder')}\n{closing}": "BSD-3-Clause",
+        f"{opening}\n* {kept}\n* {copied}\n* {names.format('Example University')}\n{closing}": "BSD-3-Clause",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n" + _prose(3, 40): "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n" + _prose(3, 40): "LGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n" + _prose(3, 40): "GPL-2.0",
+        "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n" + _prose(3, 40): "Apache-2.0",
+    }
+    found = license_scan.scan_licenses(_docs(spark, [_prose(4, 50) + "\n" + text for text in texts])).select("doc_id", "license")
+    assert sorted(map(tuple, found.collect())) == list(enumerate(texts.values()))
+
+
+def test_licence_scan_equals_a_comparison_with_every_template(spark):
+    templates = [(f"L{i}", _prose(300 + i, n)) for i, n in enumerate((9, 15, 16, 17, 40, 64, 90, 200))]
+    draw, texts = random.Random(8), []
+    for i in range(160):
+        words = templates[i % len(templates)][1].split()
+        for at in draw.sample(range(len(words)), draw.randint(0, max(1, len(words) // 20))):
+            words[at] = "changed"
+        texts.append(" ".join([_prose(i, draw.randint(1, 300)), *words, _prose(i + 1, draw.randint(1, 300))]))
+
+    def runs(text: str) -> set[tuple[str, ...]]:
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    held = {(i, name): len(runs(template) & runs(text)) / len(runs(template)) for i, text in enumerate(texts) for name, template in templates}
+    expected = {key: share for key, share in held.items() if share >= 0.8}
+    found = {(r["doc_id"], r["license"]): r["containment"] for r in license_scan.scan_licenses(_docs(spark, texts), templates).collect()}
+    assert found == pytest.approx(expected) and 60 < len(expected) < 160
+
+
 def test_notices_that_share_wording_are_reported_under_their_own_name(spark):
     free = "is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
     notices = {
