@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from civicstar.functions.text import DIGITS_PATTERN, parse_decimal
 from civicstar.operators import audit, panel, sizing
 from civicstar.operators.joins import prefix_bridge
 from civicstar.plans import ingest
-from civicstar.session import is_default_on_cluster
+from civicstar.session import is_default_on_cluster, warehouse_root
 from civicstar.sources import responses
 from civicstar.star import read_table
 from civicstar.warehouse import StarStore
@@ -71,6 +72,18 @@ def test_a_cluster_needs_a_shared_warehouse():
     assert not is_default_on_cluster("yarn", "hdfs://host/warehouse")
 
 
+def test_a_cluster_with_the_default_warehouse_keeps_tables_in_its_checkpoint_folder():
+    def session(**conf):
+        context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+        default = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+        return SimpleNamespace(conf=default | conf, sparkContext=context)
+
+    assert warehouse_root(session(**{"spark.checkpoint.dir": "hdfs://host/shared/"})) == "hdfs://host/shared/civicstar"
+    assert warehouse_root(session(**{"spark.sql.warehouse.dir": "hdfs://host/tables"})) == "hdfs://host/tables/civicstar"
+    with pytest.raises(ValueError):
+        warehouse_root(session())
+
+
 def test_a_load_stopped_before_its_end_adds_no_facts(spark, odd, tmp_path, monkeypatch):
     rows = read_table(spark, odd, "sdmx_rows")
     store = StarStore(spark, str(tmp_path))
