@@ -156,3 +156,23 @@ def test_export_roles_bound_per_header_keep_every_line(spark):
     assert got[3] == (path_b, 1, 3, 0, 4, 5, 0, (1,), (2,), True, "URB_B")
     # a line without a header binds no role and is never a fact
     assert got[4][0:2] == (path_b, 2) and not got[4][9]
+
+
+def test_export_lines_are_counted_once_without_sorting_them(spark):
+    from civicstar.sources import exports
+
+    # made up for the test: 200 export lines in one file, every third delivered twice, and two in another with the same header
+    header = ["geo", "TIME_PERIOD", "OBS_VALUE", "STRUCTURE_NAME"]
+    numbers = [*range(1, 201), *range(1, 201, 3)]
+    rows = [("/x/a_page_linear_2_0.csv", n, header, ["AT", "2020", "" if n % 2 else "1", "Late" if n > 1 else "First"]) for n in numbers]
+    rows += [("/x/b_page_linear_2_0.csv", n, header, ["AT", "2020", "1", "Other"]) for n in (64, 5_000_000_000)]
+    lines = exports.parsed_lines(
+        spark.createDataFrame(rows, "file_path STRING, row_no BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"), keep_header=True
+    )
+    found = exports.layouts(lines)
+    assert [(r.header, r.files, r.lines, r.bindable) for r in found.collect()] == [(header, 2, 202, True)]
+    assert {(r.file_path[3], r.lines, r.facts) for r in exports.load_counts(lines).collect()} == {("a", 200, 100), ("b", 2, 2)}
+    assert {(r.file_path[3], r.dataset_name) for r in exports.file_roles(lines).collect()} == {("a", "First"), ("b", "Other")}
+    # Aggregates by sorting would hold every line of a task in memory.
+    plan = spark.sql("EXPLAIN SELECT * FROM {found}", found=found).first()[0]
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
