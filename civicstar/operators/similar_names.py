@@ -7,6 +7,57 @@ from pyspark.sql import functions as F
 
 # Two texts are similar if at most a fifth of the longer one's characters must change.
 LENGTH_PER_EDIT = 5
+# Pairs are found by equal pieces where the longer text has at most so many characters, and by rare letter pairs
+# beyond, as the places where a piece may lie grow with the cube of the length.
+MOST_BY_PIECES = 40
+
+
+def _allowed(length: Column) -> Column:
+    return F.floor(length / LENGTH_PER_EDIT).cast("int")
+
+
+def _numbers(first: Column, last: Column) -> Column:
+    """The numbers from ``first`` to ``last``, none if ``last`` is smaller."""
+    return F.when(first <= last, F.sequence(first, last))
+
+
+def _part(texts: DataFrame) -> DataFrame:
+    """One row per part of a text of ``size`` characters cut into one part more than edits are allowed: part, at, chars.
+
+    Parts are numbered from 0 and begin ``at`` a position from 0; the last ones may be one character longer.
+    """
+    size, part = F.col("size"), F.col("part")
+    parts = _allowed(size) + 1
+    even = F.floor(size / parts).cast("int")
+    longer = size % parts
+    return texts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumns(
+        {"at": part * even + F.greatest(part - (parts - longer), F.lit(0)), "chars": even + (part >= parts - longer).cast("int")}
+    )
+
+
+def _pieces(texts: DataFrame, name: str) -> DataFrame:
+    """Each text cut into its parts (name, size, part, piece)."""
+    cut = _part(texts.select(F.col("text").alias(name), F.length("text").alias("size")).where(F.col("size") <= MOST_BY_PIECES))
+    return cut.select(name, "size", "part", F.substring(name, F.col("at") + 1, F.col("chars")).alias("piece"))
+
+
+def _possible_pieces(texts: DataFrame, name: str, longer_by: int) -> DataFrame:
+    """What the parts of a similar text, longer by at least ``longer_by`` characters, may be (name, size, part, piece).
+
+    With k edits allowed, one of the k + 1 parts is unchanged and has at most as many
+    edits before it as parts, and at most as many after it as parts.  So it lies in
+    the shorter text at most that far from its place, counted from either end.
+    """
+    own = F.length(name)
+    # A text of a characters is similar to none of more than a + a / 4.
+    most = F.least(own + F.floor(own / (LENGTH_PER_EDIT - 1)).cast("int"), F.lit(MOST_BY_PIECES))
+    sizes = texts.select(F.col("text").alias(name)).withColumn("size", F.explode(_numbers(own + longer_by, most)))
+    before, after = F.col("part"), _allowed(F.col("size")) - F.col("part")
+    from_end = F.col("at") - (F.col("size") - own)
+    first = F.greatest(F.col("at") - before, from_end - after, F.lit(0))
+    last = F.least(F.col("at") + before, from_end + after, own - F.col("chars"))
+    placed = _part(sizes).withColumn("place", F.explode(_numbers(first, last)))
+    return placed.select(name, "size", "part", F.substring(name, F.col("place") + 1, F.col("chars")).alias("piece")).distinct()
 
 
 def _letter_pairs(text: Column) -> Column:
@@ -30,32 +81,46 @@ def _rare_groups(groups: DataFrame, frequency: DataFrame) -> DataFrame:
     """
     group = F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "pair", "nth")
     ordered = groups.join(frequency, ["pair", "nth"], "left").groupBy("text").agg(F.sort_array(F.collect_list(group)).alias("all"))
-    needed = 2 * F.floor(F.length("text") / LENGTH_PER_EDIT).cast("int") + 2
+    needed = 2 * _allowed(F.length("text")) + 2
     return ordered.select("text", F.slice("all", F.lit(1), needed).alias("rare"))
 
 
-def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of similar texts of two tables (text): text, similar, distance.
-
-    The distance is the least number of characters to insert, delete or replace;
-    a fifth of the longer text's length is allowed.  The result is that of comparing
-    all pairs.  NULL and empty texts are similar to nothing, and repeats count once.
-    """
-    sides = [_groups(side.select("text").where(F.col("text") != "").distinct()) for side in (left, right)]
+def _sharing_rare_groups(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs (ours, theirs) that may be similar and of which one is too long to be found by pieces."""
+    shortest = MOST_BY_PIECES - MOST_BY_PIECES // LENGTH_PER_EDIT
+    sides = [_groups(side.where(F.length("text") > shortest)) for side in (left, right)]
     frequency = sides[1].groupBy("pair", "nth").agg(F.count(F.lit(1)).alias("texts"))
     ours, theirs = (
         _rare_groups(side, frequency).select(F.col("text").alias(name), F.col("rare").alias(f"{name}_rare"), F.explode("rare").alias("group"))
         for side, name in zip(sides, ("ours", "theirs"))
     )
-    allowed = F.floor(F.greatest(F.length("ours"), F.length("theirs")) / LENGTH_PER_EDIT).cast("int")
+    longer = F.greatest(F.length("ours"), F.length("theirs"))
+    near = F.abs(F.length("ours") - F.length("theirs")) <= _allowed(longer)
     # Texts that share several groups are compared at the first one only.
     first = F.get(F.array_intersect("ours_rare", "theirs_rare"), F.lit(0)) == F.col("group")
-    return (
-        ours.join(theirs, "group")
-        .where((F.abs(F.length("ours") - F.length("theirs")) <= allowed) & first)
-        .select(F.col("ours").alias("text"), F.col("theirs").alias("similar"), F.call_function("levenshtein", "ours", "theirs", allowed).alias("distance"))
-        .where(F.col("distance") >= 0)
-    )
+    return ours.join(theirs, "group").where((longer > MOST_BY_PIECES) & near & first).select("ours", "theirs")
+
+
+def possible_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs (ours, theirs) of two tables of different texts among which all similar ones are; some come several times."""
+    key = ["size", "part", "piece"]
+    ours_longer = _pieces(left, "ours").join(_possible_pieces(right, "theirs", 0), key)
+    theirs_longer = _possible_pieces(left, "ours", 1).join(_pieces(right, "theirs"), key)
+    by_pieces = ours_longer.select("ours", "theirs").unionByName(theirs_longer.select("ours", "theirs"))
+    return by_pieces.unionByName(_sharing_rare_groups(left, right))
+
+
+def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of similar texts of two tables (text): text, similar, distance.
+
+    The distance is the least number of characters to insert, delete or replace;
+    a fifth of the longer text's length is allowed.  The result is that of comparing
+    all pairs.  NULL and empty texts are similar to nothing, and repeats count once.
+    """
+    pairs = possible_pairs(*(side.select("text").where(F.col("text") != "").distinct() for side in (left, right)))
+    distance = F.call_function("levenshtein", "ours", "theirs", _allowed(F.greatest(F.length("ours"), F.length("theirs"))))
+    found = pairs.select(F.col("ours").alias("text"), F.col("theirs").alias("similar"), distance.alias("distance"))
+    return found.where(F.col("distance") >= 0).distinct()
 
 
 def ranked_by_distance(pairs: DataFrame, weight: str) -> DataFrame:

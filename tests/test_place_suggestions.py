@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
-from civicstar.operators.similar_names import similar_texts
+from civicstar.operators.similar_names import possible_pairs, similar_texts
 from civicstar.plans import deliveries
 
 
@@ -39,6 +40,15 @@ def test_similar_texts_are_those_of_all_pairs(spark):
     assert sum(d > 1 for _, _, d in rows) > 20
 
 
+def test_few_pairs_are_compared_among_names_of_common_syllables(spark):
+    syllables = ["nor", "der", "mar", "vik", "pol", "ost", "hal", "bro", "ulg", "ska"]
+    names = ["".join(s) for s in itertools.product(syllables, repeat=3)]
+    texts = spark.createDataFrame([(n,) for n in names], "text STRING")
+    # One edit in five characters is allowed, so 9 characters allow one and no two of these names are similar.
+    assert similar_texts(texts, texts).count() == len(names)
+    assert possible_pairs(texts, texts).count() < len(names) ** 2 / 10
+
+
 def test_all_similar_places_are_ranked_and_ties_share_a_rank(spark):
     places = [("A", "Norderstad"), ("B", "NORDERSTAD (greater city)"), ("C", "Nordenstad"), ("D", "Nordenstadt"), ("E", "Elsewhere"), ("F", None), ("G", "(x)")]
     dim = spark.createDataFrame(places, "geo_code STRING, geo_name STRING")
