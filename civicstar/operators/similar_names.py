@@ -21,6 +21,15 @@ def _numbers(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def _letters(text: Column) -> Column:
+    """The characters of a text as bits of one number, of which an edit changes two at most."""
+    bits = F.transform(
+        F.sequence(F.lit(1), F.length(text)),
+        lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(F.substring(text, i, F.lit(1))) % 64),
+    )
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda found, bit: found.bitwiseOR(bit))
+
+
 def _part(texts: DataFrame) -> DataFrame:
     """One row per part of a text of ``size`` characters cut into one part more than edits are allowed: part, at, chars.
 
@@ -36,13 +45,14 @@ def _part(texts: DataFrame) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, name: str) -> DataFrame:
-    """Each text cut into its parts (name, size, part, piece)."""
-    cut = _part(texts.select(F.col("text").alias(name), F.length("text").alias("size")).where(F.col("size") <= MOST_BY_PIECES))
-    return cut.select(name, "size", "part", F.substring(name, F.col("at") + 1, F.col("chars")).alias("piece"))
+    """Each text cut into its parts (name, name_letters, size, part, piece)."""
+    short = texts.where(F.length("text") <= MOST_BY_PIECES)
+    cut = _part(short.select(F.col("text").alias(name), _letters(F.col("text")).alias(f"{name}_letters"), F.length("text").alias("size")))
+    return cut.select(name, f"{name}_letters", "size", "part", F.substring(name, F.col("at") + 1, F.col("chars")).alias("piece"))
 
 
 def _possible_pieces(texts: DataFrame, name: str, longer_by: int) -> DataFrame:
-    """What the parts of a similar text, longer by at least ``longer_by`` characters, may be (name, size, part, piece).
+    """What the parts of a similar text, longer by at least ``longer_by`` characters, may be (name, name_letters, size, part, piece).
 
     With k edits allowed, one of the k + 1 parts is unchanged and has at most as many
     edits before it as parts, and at most as many after it as parts.  So it lies in
@@ -51,13 +61,14 @@ def _possible_pieces(texts: DataFrame, name: str, longer_by: int) -> DataFrame:
     own = F.length(name)
     # A text of a characters is similar to none of more than a + a / 4.
     most = F.least(own + F.floor(own / (LENGTH_PER_EDIT - 1)).cast("int"), F.lit(MOST_BY_PIECES))
-    sizes = texts.select(F.col("text").alias(name)).withColumn("size", F.explode(_numbers(own + longer_by, most)))
+    short = texts.where(F.length("text") <= MOST_BY_PIECES)
+    sizes = short.select(F.col("text").alias(name), _letters(F.col("text")).alias(f"{name}_letters")).withColumn("size", F.explode(_numbers(own + longer_by, most)))
     before, after = F.col("part"), _allowed(F.col("size")) - F.col("part")
     from_end = F.col("at") - (F.col("size") - own)
     first = F.greatest(F.col("at") - before, from_end - after, F.lit(0))
     last = F.least(F.col("at") + before, from_end + after, own - F.col("chars"))
     placed = _part(sizes).withColumn("place", F.explode(_numbers(first, last)))
-    return placed.select(name, "size", "part", F.substring(name, F.col("place") + 1, F.col("chars")).alias("piece")).distinct()
+    return placed.select(name, f"{name}_letters", "size", "part", F.substring(name, F.col("place") + 1, F.col("chars")).alias("piece")).distinct()
 
 
 def _letter_pairs(text: Column) -> Column:
@@ -91,14 +102,12 @@ def _sharing_rare_groups(left: DataFrame, right: DataFrame) -> DataFrame:
     sides = [_groups(side.where(F.length("text") > shortest)) for side in (left, right)]
     frequency = sides[1].groupBy("pair", "nth").agg(F.count(F.lit(1)).alias("texts"))
     ours, theirs = (
-        _rare_groups(side, frequency).select(F.col("text").alias(name), F.col("rare").alias(f"{name}_rare"), F.explode("rare").alias("group"))
+        _rare_groups(side, frequency).select(F.col("text").alias(name), F.explode("rare").alias("group"))
         for side, name in zip(sides, ("ours", "theirs"))
     )
     longer = F.greatest(F.length("ours"), F.length("theirs"))
     near = F.abs(F.length("ours") - F.length("theirs")) <= _allowed(longer)
-    # Texts that share several groups are compared at the first one only.
-    first = F.get(F.array_intersect("ours_rare", "theirs_rare"), F.lit(0)) == F.col("group")
-    return ours.join(theirs, "group").where((longer > MOST_BY_PIECES) & near & first).select("ours", "theirs")
+    return ours.join(theirs, "group").where((longer > MOST_BY_PIECES) & near).select("ours", "theirs")
 
 
 def possible_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -106,8 +115,9 @@ def possible_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     key = ["size", "part", "piece"]
     ours_longer = _pieces(left, "ours").join(_possible_pieces(right, "theirs", 0), key)
     theirs_longer = _possible_pieces(left, "ours", 1).join(_pieces(right, "theirs"), key)
-    by_pieces = ours_longer.select("ours", "theirs").unionByName(theirs_longer.select("ours", "theirs"))
-    return by_pieces.unionByName(_sharing_rare_groups(left, right))
+    near = F.bit_count(F.col("ours_letters").bitwiseXOR(F.col("theirs_letters"))) <= 2 * _allowed(F.col("size"))
+    by_pieces = [pairs.where(near).select("ours", "theirs") for pairs in (ours_longer, theirs_longer)]
+    return by_pieces[0].unionByName(by_pieces[1]).unionByName(_sharing_rare_groups(left, right))
 
 
 def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
